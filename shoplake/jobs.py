@@ -256,3 +256,7 @@ def check_surrogate_key_collisions(spark: SparkSession, raw_dir: str) -> DataFra
 
 def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.source_freshness(load_raw_tables(spark, raw_dir), DEFAULT_AS_OF)
+
+
+def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_relationships_report(_wh(spark, raw_dir).tables())
