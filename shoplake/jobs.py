@@ -260,3 +260,40 @@ def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.check_relationships_report(_wh(spark, raw_dir).tables())
+
+
+# -- stored warehouse ------------------------------------------------------------
+
+def _refreshed(spark: SparkSession, raw_dir: str, label: str):
+    from shoplake.plans.refresh import refresh_into
+    from shoplake.sources.storage import new_run_root
+    raw = load_raw_tables(spark, raw_dir)
+    store, summary = refresh_into(spark, raw, new_run_root(spark, label), "dev", DEFAULT_AS_OF)
+    return raw, store, summary
+
+
+def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A first run into a fresh folder under the work root; one row per written table."""
+    return _refreshed(spark, raw_dir, "full-refresh")[2]
+
+
+def load_high_water_marks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from shoplake.plans.refresh import load_high_water_marks as marks
+    return marks(_refreshed(spark, raw_dir, "high-water-marks")[1])
+
+
+def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every declared check over the raw tables and the tables a first run stores."""
+    from shoplake.plans.refresh import stored_tables
+    raw, store, _ = _refreshed(spark, raw_dir, "check-suite")
+    return checks.check_suite({**raw, **stored_tables(store)})
+
+
+def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from shoplake.plans.histories import product_price_history as history
+    return history(load_raw_tables(spark, raw_dir, ["raw_products"])["raw_products"])
+
+
+def promo_discount_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from shoplake.plans.histories import promo_discount_history as history
+    return history(load_raw_tables(spark, raw_dir, ["raw_promos"])["raw_promos"])

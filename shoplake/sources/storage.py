@@ -185,11 +185,16 @@ class TableStore:
         return self._publish(layer, table, [part], df.schema, meta, before_publish)
 
     def append(self, layer: str, table: str, df: DataFrame, meta: dict | None = None, load_col: str | None = "date_load",
-               before_publish: Callable[[str], None] | None = None) -> dict:
-        """Add ``df``'s rows as a new part; stored rows are not rewritten."""
+               before_publish: Callable[[str], None] | None = None, skip_empty: bool = False) -> dict | None:
+        """Add ``df``'s rows as a new part; stored rows are not rewritten.
+
+        With ``skip_empty`` a batch without rows publishes no new version.
+        """
         previous = self.version(layer, table)
         if previous is not None and _shape(StructType.fromJson(json.loads(previous["schema"]))) != _shape(df.schema):
             raise ValueError(f"appending to {table} needs its stored columns and types")
         part = self._write_part(layer, table, df, load_col)
+        if skip_empty and part["rows"] == 0:
+            return previous
         parts = ([] if previous is None else previous["parts"]) + [part]
         return self._publish(layer, table, parts, df.schema, meta, before_publish)
