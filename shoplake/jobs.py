@@ -297,3 +297,11 @@ def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 def promo_discount_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     from shoplake.plans.histories import promo_discount_history as history
     return history(load_raw_tables(spark, raw_dir, ["raw_promos"])["raw_promos"])
+
+
+def raw_source_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read the raw tables with their declared schemas, publish them as bronze, profile them."""
+    from shoplake.plans.bronze import publish_bronze, raw_table_profile
+    from shoplake.sources.storage import TableStore, new_run_root
+    store = TableStore(spark, new_run_root(spark, "bronze"), "dev")
+    return raw_table_profile(publish_bronze(load_raw_tables(spark, raw_dir), store))

@@ -116,9 +116,12 @@ class TableStore:
         return f"{self.root}/{self.env}/{layer}/{table}"
 
     # -- reading -----------------------------------------------------------
-    def version(self, layer: str, table: str) -> dict | None:
-        """The newest published version entry, or None if the table was never written."""
+    def version(self, layer: str, table: str, number: int | None = None) -> dict | None:
+        """A published version entry (the newest by default), or None if there is none."""
         loc = self.location(layer, table)
+        if number is not None:
+            path = f"{loc}/{VERSIONS}/{number:010d}.json"
+            return json.loads(self._fs.read_text(path)) if self._fs.exists(path) else None
         names = sorted(n for n in self._fs.list_names(f"{loc}/{VERSIONS}") if n.endswith(".json"))
         if not names:
             return None
@@ -127,9 +130,9 @@ class TableStore:
     def exists(self, layer: str, table: str) -> bool:
         return self.version(layer, table) is not None
 
-    def read(self, layer: str, table: str) -> DataFrame | None:
-        """The newest published version, or None if the table was never written."""
-        entry = self.version(layer, table)
+    def read(self, layer: str, table: str, number: int | None = None) -> DataFrame | None:
+        """A published version (the newest by default), or None if there is none."""
+        entry = self.version(layer, table, number)
         if entry is None:
             return None
         loc = self.location(layer, table)
