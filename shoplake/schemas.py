@@ -6,34 +6,47 @@ with the connector's soft-delete marker and load time.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 DELETED = "_fivetran_deleted"
 SYNCED = "_fivetran_synced"
 
-_CONNECTOR_COLUMNS = f"{DELETED} boolean, {SYNCED} timestamp"
-
-RAW_DDL: dict[str, str] = {
-    "raw_addresses": "address_id string, zipcode string, address string, state string, country string",
-    "raw_users": (
-        "user_id string, updated_at timestamp, address_id string, last_name string, created_at timestamp, "
-        "phone_number string, total_orders decimal(12,0), first_name string, email string"
-    ),
-    "raw_products": "product_id string, price decimal(12,2), name string, inventory decimal(12,0)",
-    "raw_promos": "promo_id string, discount decimal(12,2), status string",
-    "raw_orders": (
-        "order_id string, shipping_service string, shipping_cost decimal(12,2), address_id string, "
-        "created_at timestamp, promo_id string, estimated_delivery_at timestamp, order_cost decimal(12,2), "
-        "user_id string, order_total decimal(12,2), delivered_at timestamp, tracking_id string, status string"
-    ),
-    "raw_order_items": "order_id string, product_id string, quantity int",
-    "raw_events": (
-        "event_id string, page_url string, event_type string, user_id string, product_id string, "
-        "session_id string, created_at timestamp, order_id string"
-    ),
+_S, _TS, _B, _I = StringType(), TimestampType(), BooleanType(), IntegerType()
+_MONEY, _COUNT = DecimalType(12, 2), DecimalType(12, 0)
+
+_CONNECTOR_COLUMNS = [(DELETED, _B), (SYNCED, _TS)]
+
+# Declared business columns of each raw table, in stored order.
+RAW_COLUMNS: dict[str, list[tuple[str, DataType]]] = {
+    "raw_addresses": [("address_id", _S), ("zipcode", _S), ("address", _S), ("state", _S), ("country", _S)],
+    "raw_users": [
+        ("user_id", _S), ("updated_at", _TS), ("address_id", _S), ("last_name", _S), ("created_at", _TS),
+        ("phone_number", _S), ("total_orders", _COUNT), ("first_name", _S), ("email", _S),
+    ],
+    "raw_products": [("product_id", _S), ("price", _MONEY), ("name", _S), ("inventory", _COUNT)],
+    "raw_promos": [("promo_id", _S), ("discount", _MONEY), ("status", _S)],
+    "raw_orders": [
+        ("order_id", _S), ("shipping_service", _S), ("shipping_cost", _MONEY), ("address_id", _S),
+        ("created_at", _TS), ("promo_id", _S), ("estimated_delivery_at", _TS), ("order_cost", _MONEY),
+        ("user_id", _S), ("order_total", _MONEY), ("delivered_at", _TS), ("tracking_id", _S), ("status", _S),
+    ],
+    "raw_order_items": [("order_id", _S), ("product_id", _S), ("quantity", _I)],
+    "raw_events": [
+        ("event_id", _S), ("page_url", _S), ("event_type", _S), ("user_id", _S), ("product_id", _S),
+        ("session_id", _S), ("created_at", _TS), ("order_id", _S),
+    ],
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
+RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
 # The business key of each raw table: the first column, and the pair for order lines.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
@@ -49,4 +62,4 @@ RAW_KEYS: dict[str, tuple[str, ...]] = {
 
 def raw_schema(table: str) -> StructType:
     """The full declared schema of a raw table, connector columns included."""
-    return StructType.fromDDL(f"{RAW_DDL[table]}, {_CONNECTOR_COLUMNS}")
+    return StructType([StructField(n, t, True) for n, t in RAW_COLUMNS[table] + _CONNECTOR_COLUMNS])
