@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import analytics, checks, dimensions, facts, marts, order_lines, staging
+from shoplake.plans.staging import LazyTables
 from shoplake.sources.raw import load_raw_tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -64,16 +65,18 @@ class Warehouse:
         return marts.mart_shipping_performance(self.fact_order_items, self.dims["dim_shipping_service"])
 
     def tables(self) -> dict[str, DataFrame]:
-        """Every built table by name (histories excluded)."""
-        return {
-            **self.stg,
-            "int_order_items_promos": self.allocated,
-            **self.dims,
-            "fact_order_items": self.fact_order_items,
-            "fact_events": self.fact_events,
-            "mart_product_conversion": self.mart_product_conversion(),
-            "mart_shipping_performance": self.mart_shipping_performance(),
-        }
+        """Every built table by name (histories excluded), each built on first use."""
+        t = LazyTables()
+        for name in self.stg:
+            t.define(name, lambda name=name: self.stg[name])
+        t.define("int_order_items_promos", lambda: self.allocated)
+        for name in self.dims:
+            t.define(name, lambda name=name: self.dims[name])
+        t.define("fact_order_items", lambda: self.fact_order_items)
+        t.define("fact_events", lambda: self.fact_events)
+        t.define("mart_product_conversion", self.mart_product_conversion)
+        t.define("mart_shipping_performance", self.mart_shipping_performance)
+        return t
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -259,7 +262,14 @@ def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return checks.check_relationships_report(_wh(spark, raw_dir).tables())
+    """Orphan counts of the declared relationships over the tables a first run stores.
+
+    The checks read stored tables rather than recomputing the facts for each
+    of the 28 anti-joins.
+    """
+    from shoplake.plans.refresh import stored_tables
+    _, store, _ = _refreshed(spark, raw_dir, "relationships")
+    return checks.check_relationships_report(stored_tables(store))
 
 
 # -- stored warehouse ------------------------------------------------------------

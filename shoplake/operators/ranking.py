@@ -40,3 +40,28 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
         .withColumn(name, (F.col("_offset") + F.col(_LOCAL) + 1).cast("int"))
         .drop(_PARTITION, _LOCAL, "_offset")
     )
+
+
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def add_row_numbers(df: DataFrame, rankings: dict[str, Sequence[Column]], key: str,
+                    single_task_rows: int | None = None) -> DataFrame:
+    """Add one gap-free 1..n column per entry of ``rankings`` (name -> total order).
+
+    The input is materialised once with ``checkpoint()`` (in the session's
+    checkpoint folder), so the rankings do not recompute its lineage, and its
+    row count is checked: up to ``single_task_rows`` rows are numbered with a
+    plain window in one task; beyond that each ranking uses the distributed
+    ``global_row_number`` and is joined back on ``key`` (unique, NULL allowed once).
+    """
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    base = df.checkpoint(eager=True)
+    if base.count() <= limit:
+        return base.select("*", *[F.row_number().over(Window.orderBy(*order)).alias(name)
+                                  for name, order in rankings.items()])
+    out = base
+    for name, order in rankings.items():
+        ranks = global_row_number(base, order, name).select(F.col(key).alias("_rank_key"), name)
+        out = out.join(ranks, out[key].eqNullSafe(ranks["_rank_key"])).drop("_rank_key")
+    return out

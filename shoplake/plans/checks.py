@@ -16,15 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import surrogate_key
-from shoplake.operators.quality import (
-    check_accepted_values,
-    check_line_amounts,
-    check_relationships,
-    check_temporal_coherence,
-    check_unique,
-    count_row_failures,
-    count_rows,
-)
 from shoplake.plans.staging import instant
 from shoplake.schemas import RAW_TABLES, SYNCED
 
@@ -199,16 +190,91 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _row_checks(table: str, df: DataFrame, names: tuple[str, ...]) -> DataFrame | None:
+# -- checks as Spark SQL ---------------------------------------------------------
+# Each declared check becomes one SELECT; a report is their UNION ALL, parsed and
+# analysed once by ``spark.sql`` with the tables passed as DataFrame parameters.
+
+_VIOLATION_SQL = {
+    "not_null": "{c} IS NULL",
+    "no_empty_strings": "trim(coalesce(CAST({c} AS STRING), '')) = ''",
+    "positive_values": "coalesce({c} < 0, false)",
+}
+
+
+def _i(name: str) -> str:
+    return f"`{name}`"
+
+
+def _lit(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _row_checks_sql(table: str, pairs: list[tuple[str, str]]) -> str:
+    aggs = ", ".join(f"count_if({_VIOLATION_SQL[check].format(c=_i(col))}) AS c{i}" for i, (check, col) in enumerate(pairs))
+    stacked = ", ".join(f"{_lit(col)}, {_lit(check)}, c{i}" for i, (check, col) in enumerate(pairs))
+    return (f"SELECT {_lit(table)} AS table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures "
+            f"FROM (SELECT stack({len(pairs)}, {stacked}) AS (column_name, check_name, failures) "
+            f"FROM (SELECT {aggs} FROM {{{table}}}))")
+
+
+def _count_sql(table: str, column: str | None, check: str, rows_sql: str) -> str:
+    return (f"SELECT {_lit(table)} AS table_name, CAST({_lit(column)} AS STRING) AS column_name, "
+            f"{_lit(check)} AS check_name, CAST(count(*) AS BIGINT) AS failures FROM ({rows_sql})")
+
+
+def _unique_rows_sql(table: str, col: str, where: str = "") -> str:
+    extra = f" AND {where}" if where else ""
+    return (f"SELECT {_i(col)} AS value, count(*) AS occurrences FROM {{{table}}} "
+            f"WHERE {_i(col)} IS NOT NULL{extra} GROUP BY {_i(col)} HAVING count(*) > 1")
+
+
+def _accepted_rows_sql(table: str, col: str, values) -> str:
+    listed = ", ".join(_lit(v) for v in values)
+    return (f"SELECT {_i(col)} AS value, count(*) AS occurrences FROM {{{table}}} "
+            f"WHERE {_i(col)} IS NOT NULL AND {_i(col)} NOT IN ({listed}) GROUP BY {_i(col)}")
+
+
+def _orphan_rows_sql(child: str, col: str, parent: str, field: str) -> str:
+    return (f"SELECT ch.{_i(col)} FROM {{{child}}} ch LEFT ANTI JOIN "
+            f"(SELECT DISTINCT {_i(field)} AS parent_key FROM {{{parent}}} WHERE {_i(field)} IS NOT NULL) pa "
+            f"ON ch.{_i(col)} = pa.parent_key WHERE ch.{_i(col)} IS NOT NULL")
+
+
+_LINE_AMOUNTS_SQL = (
+    "SELECT order_items_id FROM {int_order_items_promos} WHERE shipping_cost_order < 0 OR shipping_cost_unit < 0 "
+    "OR shipping_cost_line < 0 OR promo_amount_order < 0 OR promo_amount_unit < 0 OR promo_amount_line < 0"
+)
+_TEMPORAL_SQL = (
+    "SELECT order_id FROM {stg_orders} WHERE (estimated_delivery_at IS NOT NULL AND estimated_delivery_at < "
+    "order_created_at) OR (delivered_at IS NOT NULL AND delivered_at < order_created_at)"
+)
+
+
+def _run_sql(spark, parts: list[str], tables: dict[str, DataFrame]) -> DataFrame:
+    text = "\nUNION ALL\n".join(parts)
+    used = {name: tables[name] for name in tables if "{" + name + "}" in text}
+    return spark.sql(text, **used)
+
+
+def _session(tables: dict[str, DataFrame]):
+    return next(iter(tables.values())).sparkSession
+
+
+def _row_pairs(table: str, names: tuple[str, ...]) -> list[tuple[str, str]]:
     declared = DECLARED_CHECKS[table]
-    pairs = [(name, col) for name in names for col in declared.get(name, [])]
-    return count_row_failures(df, table, pairs) if pairs else None
+    return [(name, col) for name in names for col in declared.get(name, [])]
 
 
 def raw_row_check_report(raw: dict[str, DataFrame], check: str) -> DataFrame:
     """(table_name, column_name, failures) of one row-level check over the raw tables."""
-    frames = [r for t in RAW_TABLES if (r := _row_checks(t, raw[t], (check,))) is not None]
-    return _union(frames).select("table_name", "column_name", "failures")
+    parts = [_row_checks_sql(t, pairs) for t in RAW_TABLES if (pairs := _row_pairs(t, (check,)))]
+    return _run_sql(_session(raw), parts, raw).select("table_name", "column_name", "failures")
 
 
 def check_not_null_sources(raw: dict[str, DataFrame]) -> DataFrame:
@@ -228,45 +294,39 @@ def check_non_negative(raw: dict[str, DataFrame]) -> DataFrame:
 
 def check_unique_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Repeated values of each raw table's declared unique key, with their row counts."""
-    frames = []
-    for table in RAW_TABLES:
-        for col in DECLARED_CHECKS[table].get("unique", []):
-            frames.append(check_unique(raw[table], col).select(
-                F.lit(table).alias("table_name"), F.col(col).cast("string").alias("key_value"),
-                F.col("occurrences").cast("bigint").alias("occurrences")))
-    return _union(frames)
+    parts = [
+        f"SELECT {_lit(t)} AS table_name, CAST(value AS STRING) AS key_value, CAST(occurrences AS BIGINT) AS occurrences "
+        f"FROM ({_unique_rows_sql(t, col)})"
+        for t in RAW_TABLES for col in DECLARED_CHECKS[t].get("unique", [])
+    ]
+    return _run_sql(_session(raw), parts, raw)
 
 
 def check_accepted_values_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values outside each declared accepted list, with their row counts."""
-    frames = []
-    for table, declared in DECLARED_CHECKS.items():
-        for col, values in declared.get("accepted_values", []):
-            frames.append(check_accepted_values(tables[table], col, values).select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.lower(F.col(col).cast("string")).alias("value") if isinstance(values[0], bool)
-                else F.col(col).cast("string").alias("value"),
-                F.col("occurrences").cast("bigint").alias("occurrences")))
-    return _union(frames)
+    """Values outside each declared accepted list, with their row counts (booleans as 'true'/'false')."""
+    parts = [
+        f"SELECT {_lit(t)} AS table_name, {_lit(col)} AS column_name, lower(CAST(value AS STRING)) AS value, "
+        f"CAST(occurrences AS BIGINT) AS occurrences FROM ({_accepted_rows_sql(t, col, values)})"
+        if isinstance(values[0], bool) else
+        f"SELECT {_lit(t)} AS table_name, {_lit(col)} AS column_name, CAST(value AS STRING) AS value, "
+        f"CAST(occurrences AS BIGINT) AS occurrences FROM ({_accepted_rows_sql(t, col, values)})"
+        for t, declared in DECLARED_CHECKS.items() for col, values in declared.get("accepted_values", [])
+    ]
+    return _run_sql(_session(tables), parts, tables)
 
 
-def relationship_checks(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, str, DataFrame]]:
-    out = []
-    for table, declared in DECLARED_CHECKS.items():
-        for col, parent, field in declared.get("relationships", []):
-            out.append((table, col, parent, field, check_relationships(tables[table], col, tables[parent], field)))
-    return out
+def _relationships() -> list[tuple[str, str, str, str]]:
+    return [(t, c, p, f) for t, declared in DECLARED_CHECKS.items() for c, p, f in declared.get("relationships", [])]
 
 
 def check_relationships_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows without a parent for each of the 28 declared relationships."""
-    frames = [
-        violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(t).alias("child_table"), F.lit(c).alias("child_column"), F.lit(p).alias("parent_table"),
-            F.lit(f).alias("parent_column"), "failures")
-        for t, c, p, f, violations in relationship_checks(tables)
+    parts = [
+        f"SELECT {_lit(t)} AS child_table, {_lit(c)} AS child_column, {_lit(p)} AS parent_table, "
+        f"{_lit(f)} AS parent_column, CAST(count(*) AS BIGINT) AS failures FROM ({_orphan_rows_sql(t, c, p, f)})"
+        for t, c, p, f in _relationships()
     ]
-    return _union(frames)
+    return _run_sql(_session(tables), parts, tables)
 
 
 def check_suite(tables: dict[str, DataFrame]) -> DataFrame:
@@ -275,24 +335,25 @@ def check_suite(tables: dict[str, DataFrame]) -> DataFrame:
     ``tables`` holds the seven raw tables and every table the warehouse writes.
     unique and accepted_values count offending distinct values; the others
     count offending rows. Unique on the product history counts open versions.
+    The whole suite is one Spark SQL query: one fused scan per table for the
+    row-level checks, one aggregation per unique or accepted-values check and
+    one anti-join per relationship.
     """
-    frames = []
+    parts = []
     for table, declared in DECLARED_CHECKS.items():
-        df = tables[table]
-        row_report = _row_checks(table, df, ("not_null", "no_empty_strings", "positive_values"))
-        if row_report is not None:
-            frames.append(row_report)
+        pairs = _row_pairs(table, ("not_null", "no_empty_strings", "positive_values"))
+        if pairs:
+            parts.append(_row_checks_sql(table, pairs))
         for col in declared.get("unique", []):
-            scope = df.where(F.col("valid_to").isNull()) if table == "product_price_history" else df
-            frames.append(count_rows(check_unique(scope, col), table, col, "unique"))
+            scope = "valid_to IS NULL" if table == "product_price_history" else ""
+            parts.append(_count_sql(table, col, "unique", _unique_rows_sql(table, col, scope)))
         for col, values in declared.get("accepted_values", []):
-            frames.append(count_rows(check_accepted_values(df, col, values), table, col, "accepted_values"))
-    for table, col, _parent, _field, violations in relationship_checks(tables):
-        frames.append(count_rows(violations, table, col, "relationships"))
-    frames.append(count_rows(check_line_amounts(tables["int_order_items_promos"]), "int_order_items_promos", None,
-                             "line_amounts"))
-    frames.append(count_rows(check_temporal_coherence(tables["stg_orders"]), "stg_orders", None, "temporal_coherence"))
-    report = _union(frames)
+            parts.append(_count_sql(table, col, "accepted_values", _accepted_rows_sql(table, col, values)))
+    for t, c, p, f in _relationships():
+        parts.append(_count_sql(t, c, "relationships", _orphan_rows_sql(t, c, p, f)))
+    parts.append(_count_sql("int_order_items_promos", None, "line_amounts", _LINE_AMOUNTS_SQL))
+    parts.append(_count_sql("stg_orders", None, "temporal_coherence", _TEMPORAL_SQL))
+    report = _run_sql(_session(tables), parts, tables)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 

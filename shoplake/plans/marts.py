@@ -1,7 +1,8 @@
 """Gold layer: the product conversion funnel and carrier performance marts.
 
-Both aggregate before they join, and rank with the distributed global row
-number, so no step gathers the rows of a mart into one task.
+Both aggregate before they join. The rankings run over the materialised,
+size-checked mart rows (one per product or carrier); above a bound they use
+the distributed row number, so no step gathers an unbounded mart into one task.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import days_between, on_time_flag, safe_ratio
-from shoplake.operators.ranking import global_row_number
+from shoplake.operators.ranking import add_row_numbers
 
 FUNNEL_TYPES = ("page_view", "add_to_cart")
 
@@ -57,10 +58,11 @@ def mart_product_conversion(fact_events_df: DataFrame, fact_order_items_df: Data
         .withColumn("add_to_cart_to_purchase_rate", safe_ratio("purchase_orders", "add_to_cart_events"))
     )
     tiebreak = F.col("product_id").asc_nulls_last()
-    ranked = global_row_number(base, [F.col("purchase_quantity").desc(), tiebreak], "rank_by_quantity")
-    ranked = global_row_number(ranked, [F.col("purchase_revenue").desc(), tiebreak], "rank_by_revenue")
-    ranked = global_row_number(ranked, [F.col("view_to_add_to_cart_rate").desc_nulls_last(), tiebreak],
-                               "rank_by_view_to_cart_rate")
+    ranked = add_row_numbers(base, {
+        "rank_by_quantity": [F.col("purchase_quantity").desc(), tiebreak],
+        "rank_by_revenue": [F.col("purchase_revenue").desc(), tiebreak],
+        "rank_by_view_to_cart_rate": [F.col("view_to_add_to_cart_rate").desc_nulls_last(), tiebreak],
+    }, key="product_sk")
     return ranked.select(
         "product_sk", "product_id", "product_name", "page_view_events", "add_to_cart_events", "add_to_cart_users",
         "purchase_orders", "purchase_quantity", "purchase_revenue", "view_to_add_to_cart_rate",
@@ -110,8 +112,9 @@ def mart_shipping_performance(fact_order_items_df: DataFrame, dim_shipping_servi
         F.avg("days").cast("double").alias("avg_days_to_deliver"),
         F.avg("on_time").cast("double").alias("on_time_rate"),
     )
-    ranked = global_row_number(
-        per_carrier, [F.col("orders_count").desc(), F.col("shipping_service_id").asc_nulls_last()], "rank_by_orders")
+    ranked = add_row_numbers(
+        per_carrier, {"rank_by_orders": [F.col("orders_count").desc(), F.col("shipping_service_id").asc_nulls_last()]},
+        key="shipping_service_sk")
     return ranked.select(
         "shipping_service_sk", "shipping_service_id", "shipping_service_name",
         F.col("orders_count").cast("bigint").alias("orders_count"),
