@@ -109,10 +109,12 @@ class _Run:
     # -- upserted tables ---------------------------------------------------------
     def _upsert(self, table: str, batch_source: DataFrame, make_batch: Callable[[DataFrame], DataFrame],
                 key: str, sync_schema: bool) -> None:
-        stored = self.read(table)
-        if stored is not None and batch_source.isEmpty():
+        """Merge a batch by key, rewriting only the load days that hold a batch key or a batch row."""
+        if self.store.exists(LAYER[table], table) and batch_source.isEmpty():
             return
-        self.overwrite(table, upsert(stored, make_batch(batch_source), [key], sync_schema=sync_schema))
+        self.store.merge(LAYER[table], table, make_batch(batch_source), [key],
+                         lambda stored, batch: upsert(stored, batch, [key], sync_schema=sync_schema),
+                         before_publish=self.before_publish)
 
     def allocated_lines(self) -> None:
         mark = self.store.high_water_mark(SILVER, "int_order_items_promos")

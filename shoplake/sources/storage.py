@@ -25,9 +25,10 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 VERSIONS = "_versions"
+DAY = "_load_day"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -99,6 +100,16 @@ def _iso(value) -> str | None:
     return str(value)
 
 
+def _part_rows(part: dict) -> int:
+    return sum(part["days"].values()) if "days" in part else part["rows"]
+
+
+def _part_marks(part: dict) -> list[int]:
+    if "days" in part:
+        return [m for m in part["day_marks"].values() if m is not None]
+    return [] if part.get("max_load") is None else [part["max_load"]]
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
@@ -135,21 +146,35 @@ class TableStore:
         entry = self.version(layer, table, number)
         if entry is None:
             return None
+        return self._read_paths(entry, self._paths(layer, table, entry))
+
+    def _paths(self, layer: str, table: str, entry: dict, days: set[str] | None = None) -> list[str]:
         loc = self.location(layer, table)
+        paths = []
+        for part in entry["parts"]:
+            if "days" not in part:
+                paths.append(f"{loc}/{part['path']}")
+                continue
+            paths += [f"{loc}/{part['path']}/{DAY}={d}" for d, n in part["days"].items()
+                      if n > 0 and (days is None or d in days)]
+        return paths
+
+    def _read_paths(self, entry: dict, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(entry["schema"]))
-        paths = [f"{loc}/{part['path']}" for part in entry["parts"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def rows(self, layer: str, table: str) -> int | None:
         entry = self.version(layer, table)
-        return None if entry is None else sum(p["rows"] for p in entry["parts"])
+        return None if entry is None else sum(_part_rows(p) for p in entry["parts"])
 
     def high_water_mark(self, layer: str, table: str) -> int | None:
         """Greatest load time stored in the table, in epoch microseconds; None when missing or empty."""
         entry = self.version(layer, table)
         if entry is None:
             return None
-        marks = [p["max_load"] for p in entry["parts"] if p.get("max_load") is not None]
+        marks = [m for p in entry["parts"] for m in _part_marks(p)]
         return max(marks) if marks else None
 
     # -- writing -----------------------------------------------------------
@@ -201,3 +226,57 @@ class TableStore:
             return previous
         parts = ([] if previous is None else previous["parts"]) + [part]
         return self._publish(layer, table, parts, df.schema, meta, before_publish)
+
+    # -- keyed merges over day partitions -------------------------------------
+    def merge(self, layer: str, table: str, batch: DataFrame, keys: list[str],
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str = "date_load",
+              meta: dict | None = None, before_publish: Callable[[str], None] | None = None) -> dict:
+        """Merge ``batch`` into a keyed table stored in folders by UTC load day.
+
+        ``combine(stored_rows, batch)`` gives the new rows for the stored rows it
+        is handed. Only the days that hold a stored row of a batch key, or a
+        batch row, are read and rewritten; every other day folder is carried
+        into the new version untouched. When the table is missing, not yet laid
+        out by day, or its columns differ from the batch's, the whole table is
+        combined and rewritten.
+        """
+        previous = self.version(layer, table)
+        stored_schema = None if previous is None else StructType.fromJson(json.loads(previous["schema"]))
+        by_day = previous is not None and all("days" in p for p in previous["parts"])
+        if not by_day or _shape(stored_schema) != _shape(batch.schema):
+            stored = self.read(layer, table)
+            return self._write_days(layer, table, combine(stored, batch), [], load_col, meta, before_publish)
+        stored = self.read(layer, table)
+        keys_of_batch = batch.select(*keys)
+        old_days = (stored.select(*keys, _day(load_col)).join(keys_of_batch, keys, "left_semi")
+                    .select(DAY))
+        touched = {r[0] for r in old_days.unionByName(batch.select(_day(load_col))).distinct().collect()}
+        affected = self._read_paths(previous, self._paths(layer, table, previous, touched))
+        kept = []
+        for part in previous["parts"]:
+            days = {d: n for d, n in part["days"].items() if d not in touched}
+            if days:
+                kept.append({**part, "days": days, "day_marks": {d: part["day_marks"][d] for d in days}})
+        return self._write_days(layer, table, combine(affected, batch), kept, load_col, meta, before_publish)
+
+    def _write_days(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str,
+                    meta: dict | None, before_publish: Callable[[str], None] | None) -> dict:
+        loc = self.location(layer, table)
+        folder = f"data-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        df.withColumn(DAY, _day(load_col)).write.mode("errorifexists").partitionBy(DAY).parquet(f"{loc}/{folder}")
+        layout = StructType([StructField(load_col, TimestampType()), StructField(DAY, StringType())])
+        written = self.spark.read.schema(layout).parquet(f"{loc}/{folder}").groupBy(DAY).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros(F.col(load_col))).alias("mark")).collect()
+        part = {"path": folder, "days": {str(r[DAY]): int(r["rows"]) for r in written},
+                "day_marks": {str(r[DAY]): r["mark"] for r in written}}
+        parts = kept + ([part] if part["days"] else [])
+        if not parts:
+            parts = [{"path": folder, "days": {}, "day_marks": {}}]
+        return self._publish(layer, table, parts, df.schema, meta, before_publish)
+
+
+def _day(load_col: str):
+    """The UTC load day of a row as text ('none' without a load time), the folder it is stored in."""
+    micros = F.unix_micros(F.col(load_col))
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).cast("string")
+    return F.coalesce(day, F.lit("none")).alias(DAY)

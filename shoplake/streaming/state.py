@@ -3,7 +3,8 @@
 Used as ``foreachBatch`` functions. Each micro-batch is reduced to its latest
 row per key and merged into a stored keyed table where the greater load time
 wins, so rows may arrive in any order and an older row arriving later changes
-nothing. The micro-batch id is recorded in the table's version entry; a batch
+nothing. The table is stored by load day and a merge rewrites only the days
+that hold a batch key or a batch row. The micro-batch id is recorded in the table's version entry; a batch
 replayed after a restart finds its id already applied and is skipped, which
 makes the sink exactly-once together with the stream's checkpoint.
 """
@@ -34,16 +35,18 @@ class LatestRowSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.applied_batch() < batch_id:
-            stored = self.store.read(self.layer, self.table)
             entry = self.store.version(self.layer, self.table)
             incoming = latest_per_key(batch, [self.key], self.order_col)
-            merged = incoming if stored is None else latest_per_key(
-                stored.unionByName(incoming), [self.key], self.order_col)
-            self.store.overwrite(self.layer, self.table, merged, load_col=self.order_col,
-                                 meta={"batch_id": batch_id, "previous": None if entry is None else entry["version"]})
+            self.store.merge(self.layer, self.table, incoming, [self.key], self._latest, load_col=self.order_col,
+                             meta={"batch_id": batch_id, "previous": None if entry is None else entry["version"]})
         if self.after_merge is not None:
             self.after_merge(batch, batch_id)
 
+    def _latest(self, stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        if stored is None:
+            return incoming
+        return latest_per_key(stored.unionByName(incoming), [self.key], self.order_col)
+
     def current(self) -> DataFrame | None:
         return self.store.read(self.layer, self.table)
 
