@@ -119,7 +119,7 @@ class _Run:
     def allocated_lines(self) -> None:
         mark = self.store.high_water_mark(SILVER, "int_order_items_promos")
         staged_lines = self.read("stg_order_items")
-        new_lines = order_lines.latest_lines(incremental_filter(staged_lines, mark, "date_load"))
+        new_lines = order_lines.latest_lines(self.store.read_since(SILVER, "stg_order_items", mark))
 
         def allocate(batch: DataFrame) -> DataFrame:
             orders = batch.select("order_id").distinct()
@@ -133,7 +133,7 @@ class _Run:
     def facts(self) -> None:
         dims = self.dims()
         mark = self.store.high_water_mark(GOLD, "fact_order_items")
-        new_lines = incremental_filter(self.read("int_order_items_promos"), mark, "date_load")
+        new_lines = self.store.read_since(SILVER, "int_order_items_promos", mark)
 
         def resolve_lines(batch: DataFrame) -> DataFrame:
             orders = batch.select("order_id").distinct()
@@ -143,7 +143,7 @@ class _Run:
         self._upsert("fact_order_items", new_lines, resolve_lines, "order_items_id", sync_schema=True)
 
         mark = self.store.high_water_mark(GOLD, "fact_events")
-        new_events = facts.latest_events(incremental_filter(self.read("stg_events"), mark, "date_load"))
+        new_events = facts.latest_events(self.store.read_since(SILVER, "stg_events", mark))
         self._upsert("fact_events", new_events, lambda batch: facts.fact_events(batch, dims), "event_id",
                      sync_schema=True)
 

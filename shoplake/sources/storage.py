@@ -165,6 +165,27 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_since(self, layer: str, table: str, mark: int | None, load_col: str = "date_load") -> DataFrame | None:
+        """Rows loaded strictly after ``mark`` (epoch microseconds); every row when ``mark`` is None.
+
+        Parts and day folders whose recorded greatest load time is not above the
+        mark are skipped without being opened.
+        """
+        entry = self.version(layer, table)
+        if entry is None:
+            return None
+        if mark is None:
+            return self.read(layer, table)
+        loc = self.location(layer, table)
+        paths = []
+        for part in entry["parts"]:
+            if "days" in part:
+                paths += [f"{loc}/{part['path']}/{DAY}={d}" for d, m in part["day_marks"].items()
+                          if m is not None and m > mark and part["days"].get(d, 0) > 0]
+            elif part.get("max_load") is not None and part["max_load"] > mark:
+                paths.append(f"{loc}/{part['path']}")
+        return self._read_paths(entry, paths).where(F.col(load_col) > F.timestamp_micros(F.lit(mark)))
+
     def rows(self, layer: str, table: str) -> int | None:
         entry = self.version(layer, table)
         return None if entry is None else sum(_part_rows(p) for p in entry["parts"])

@@ -96,3 +96,16 @@ def test_merge_rewrites_only_the_days_a_batch_touches(spark, scratch):
     assert store.high_water_mark("gold", "f") == int(ts("2024-01-05 11:00").timestamp()) * 1_000_000
     carried = [p for p in entry["parts"] if p["path"] == first["parts"][0]["path"]][0]
     assert sorted(carried["days"]) == ["2024-01-01", "2024-01-03"]
+
+
+def test_read_since_skips_older_parts(spark, scratch):
+    store = TableStore(spark, scratch)
+    t1, t2 = ts("2024-01-01 00:00"), ts("2024-01-02 00:00")
+    store.append("silver", "t", spark.createDataFrame([("a", t1)], "id string, date_load timestamp"))
+    store.append("silver", "t", spark.createDataFrame([("b", t2)], "id string, date_load timestamp"))
+    mark = int(t1.timestamp()) * 1_000_000
+    newer = store.read_since("silver", "t", mark)
+    assert _rows(newer, "id") == [("b",)]
+    second = store.version("silver", "t")["parts"][1]["path"]
+    assert newer.inputFiles() and all(f"/{second}/" in f for f in newer.inputFiles())
+    assert _rows(store.read_since("silver", "t", None), "id") == [("a",), ("b",)]
