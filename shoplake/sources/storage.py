@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 VERSIONS = "_versions"
-DAY = "_load_day"
+PERIOD = "_load_month"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -101,12 +101,12 @@ def _iso(value) -> str | None:
 
 
 def _part_rows(part: dict) -> int:
-    return sum(part["days"].values()) if "days" in part else part["rows"]
+    return sum(part["periods"].values()) if "periods" in part else part["rows"]
 
 
 def _part_marks(part: dict) -> list[int]:
-    if "days" in part:
-        return [m for m in part["day_marks"].values() if m is not None]
+    if "periods" in part:
+        return [m for m in part["period_marks"].values() if m is not None]
     return [] if part.get("max_load") is None else [part["max_load"]]
 
 
@@ -148,15 +148,15 @@ class TableStore:
             return None
         return self._read_paths(entry, self._paths(layer, table, entry))
 
-    def _paths(self, layer: str, table: str, entry: dict, days: set[str] | None = None) -> list[str]:
+    def _paths(self, layer: str, table: str, entry: dict, periods: set[str] | None = None) -> list[str]:
         loc = self.location(layer, table)
         paths = []
         for part in entry["parts"]:
-            if "days" not in part:
+            if "periods" not in part:
                 paths.append(f"{loc}/{part['path']}")
                 continue
-            paths += [f"{loc}/{part['path']}/{DAY}={d}" for d, n in part["days"].items()
-                      if n > 0 and (days is None or d in days)]
+            paths += [f"{loc}/{part['path']}/{PERIOD}={d}" for d, n in part["periods"].items()
+                      if n > 0 and (periods is None or d in periods)]
         return paths
 
     def _read_paths(self, entry: dict, paths: list[str]) -> DataFrame:
@@ -168,7 +168,7 @@ class TableStore:
     def read_since(self, layer: str, table: str, mark: int | None, load_col: str = "date_load") -> DataFrame | None:
         """Rows loaded strictly after ``mark`` (epoch microseconds); every row when ``mark`` is None.
 
-        Parts and day folders whose recorded greatest load time is not above the
+        Parts and month folders whose recorded greatest load time is not above the
         mark are skipped without being opened.
         """
         entry = self.version(layer, table)
@@ -179,9 +179,9 @@ class TableStore:
         loc = self.location(layer, table)
         paths = []
         for part in entry["parts"]:
-            if "days" in part:
-                paths += [f"{loc}/{part['path']}/{DAY}={d}" for d, m in part["day_marks"].items()
-                          if m is not None and m > mark and part["days"].get(d, 0) > 0]
+            if "periods" in part:
+                paths += [f"{loc}/{part['path']}/{PERIOD}={d}" for d, m in part["period_marks"].items()
+                          if m is not None and m > mark and part["periods"].get(d, 0) > 0]
             elif part.get("max_load") is not None and part["max_load"] > mark:
                 paths.append(f"{loc}/{part['path']}")
         return self._read_paths(entry, paths).where(F.col(load_col) > F.timestamp_micros(F.lit(mark)))
@@ -248,56 +248,59 @@ class TableStore:
         parts = ([] if previous is None else previous["parts"]) + [part]
         return self._publish(layer, table, parts, df.schema, meta, before_publish)
 
-    # -- keyed merges over day partitions -------------------------------------
+    # -- keyed merges over load-month partitions ------------------------------
     def merge(self, layer: str, table: str, batch: DataFrame, keys: list[str],
               combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str = "date_load",
               meta: dict | None = None, before_publish: Callable[[str], None] | None = None) -> dict:
-        """Merge ``batch`` into a keyed table stored in folders by UTC load day.
+        """Merge ``batch`` into a keyed table stored in folders by UTC load month.
 
         ``combine(stored_rows, batch)`` gives the new rows for the stored rows it
-        is handed. Only the days that hold a stored row of a batch key, or a
-        batch row, are read and rewritten; every other day folder is carried
-        into the new version untouched. When the table is missing, not yet laid
-        out by day, or its columns differ from the batch's, the whole table is
-        combined and rewritten.
+        is handed. Only the months that hold a stored row of a batch key, or a
+        batch row, are read and rewritten; every other month folder is carried
+        into the new version untouched. Finding the months scans only the key
+        and load-time columns. When the table is missing, not yet laid out by
+        month, or its columns differ from the batch's, the whole table is
+        combined and rewritten. Writes go through a rebalance, so adaptive
+        execution merges small months into few files and splits a large one.
         """
         previous = self.version(layer, table)
         stored_schema = None if previous is None else StructType.fromJson(json.loads(previous["schema"]))
-        by_day = previous is not None and all("days" in p for p in previous["parts"])
-        if not by_day or _shape(stored_schema) != _shape(batch.schema):
+        by_period = previous is not None and all("periods" in p for p in previous["parts"])
+        if not by_period or _shape(stored_schema) != _shape(batch.schema):
             stored = self.read(layer, table)
-            return self._write_days(layer, table, combine(stored, batch), [], load_col, meta, before_publish)
+            return self._write_periods(layer, table, combine(stored, batch), [], load_col, meta, before_publish)
         stored = self.read(layer, table)
         keys_of_batch = batch.select(*keys)
-        old_days = (stored.select(*keys, _day(load_col)).join(keys_of_batch, keys, "left_semi")
-                    .select(DAY))
-        touched = {r[0] for r in old_days.unionByName(batch.select(_day(load_col))).distinct().collect()}
+        old_periods = (stored.select(*keys, _period(load_col)).join(keys_of_batch, keys, "left_semi")
+                       .select(PERIOD))
+        touched = {r[0] for r in old_periods.unionByName(batch.select(_period(load_col))).distinct().collect()}
         affected = self._read_paths(previous, self._paths(layer, table, previous, touched))
         kept = []
         for part in previous["parts"]:
-            days = {d: n for d, n in part["days"].items() if d not in touched}
-            if days:
-                kept.append({**part, "days": days, "day_marks": {d: part["day_marks"][d] for d in days}})
-        return self._write_days(layer, table, combine(affected, batch), kept, load_col, meta, before_publish)
+            periods = {d: n for d, n in part["periods"].items() if d not in touched}
+            if periods:
+                kept.append({**part, "periods": periods, "period_marks": {d: part["period_marks"][d] for d in periods}})
+        return self._write_periods(layer, table, combine(affected, batch), kept, load_col, meta, before_publish)
 
-    def _write_days(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str,
+    def _write_periods(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str,
                     meta: dict | None, before_publish: Callable[[str], None] | None) -> dict:
         loc = self.location(layer, table)
         folder = f"data-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        df.withColumn(DAY, _day(load_col)).write.mode("errorifexists").partitionBy(DAY).parquet(f"{loc}/{folder}")
-        layout = StructType([StructField(load_col, TimestampType()), StructField(DAY, StringType())])
-        written = self.spark.read.schema(layout).parquet(f"{loc}/{folder}").groupBy(DAY).agg(
+        laid_out = df.withColumn(PERIOD, _period(load_col)).hint("rebalance", PERIOD)
+        laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{loc}/{folder}")
+        layout = StructType([StructField(load_col, TimestampType()), StructField(PERIOD, StringType())])
+        written = self.spark.read.schema(layout).parquet(f"{loc}/{folder}").groupBy(PERIOD).agg(
             F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros(F.col(load_col))).alias("mark")).collect()
-        part = {"path": folder, "days": {str(r[DAY]): int(r["rows"]) for r in written},
-                "day_marks": {str(r[DAY]): r["mark"] for r in written}}
-        parts = kept + ([part] if part["days"] else [])
+        part = {"path": folder, "periods": {str(r[PERIOD]): int(r["rows"]) for r in written},
+                "period_marks": {str(r[PERIOD]): r["mark"] for r in written}}
+        parts = kept + ([part] if part["periods"] else [])
         if not parts:
-            parts = [{"path": folder, "days": {}, "day_marks": {}}]
+            parts = [{"path": folder, "periods": {}, "period_marks": {}}]
         return self._publish(layer, table, parts, df.schema, meta, before_publish)
 
 
-def _day(load_col: str):
-    """The UTC load day of a row as text ('none' without a load time), the folder it is stored in."""
+def _period(load_col: str):
+    """The UTC load month of a row as 'yyyy-MM' ('none' without a load time): the folder it is stored in."""
     micros = F.unix_micros(F.col(load_col))
-    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).cast("string")
-    return F.coalesce(day, F.lit("none")).alias(DAY)
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")).alias(PERIOD)

@@ -81,21 +81,21 @@ def _keyed(spark, rows):
     return spark.createDataFrame([(k, v, ts(t)) for k, v, t in rows], "k string, v int, date_load timestamp")
 
 
-def test_merge_rewrites_only_the_days_a_batch_touches(spark, scratch):
+def test_merge_rewrites_only_the_months_a_batch_touches(spark, scratch):
     store = TableStore(spark, scratch)
     def merge(stored, batch):
         return upsert(stored, batch, ["k"])
 
-    store.merge("gold", "f", _keyed(spark, [("a", 1, "2024-01-01 10:00"), ("b", 2, "2024-01-02 10:00"),
-                                            ("c", 3, "2024-01-03 10:00")]), ["k"], merge)
+    store.merge("gold", "f", _keyed(spark, [("a", 1, "2024-01-01 10:00"), ("b", 2, "2024-02-02 10:00"),
+                                            ("c", 3, "2024-03-03 10:00")]), ["k"], merge)
     first = store.version("gold", "f")
-    store.merge("gold", "f", _keyed(spark, [("b", 20, "2024-01-05 10:00"), ("d", 4, "2024-01-05 11:00")]), ["k"], merge)
+    store.merge("gold", "f", _keyed(spark, [("b", 20, "2024-05-05 10:00"), ("d", 4, "2024-05-05 11:00")]), ["k"], merge)
     entry = store.version("gold", "f")
     assert _rows(store.read("gold", "f"), "k", "v") == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
     assert store.rows("gold", "f") == 4
-    assert store.high_water_mark("gold", "f") == int(ts("2024-01-05 11:00").timestamp()) * 1_000_000
+    assert store.high_water_mark("gold", "f") == int(ts("2024-05-05 11:00").timestamp()) * 1_000_000
     carried = [p for p in entry["parts"] if p["path"] == first["parts"][0]["path"]][0]
-    assert sorted(carried["days"]) == ["2024-01-01", "2024-01-03"]
+    assert sorted(carried["periods"]) == ["2024-01", "2024-03"]
 
 
 def test_read_since_skips_older_parts(spark, scratch):
