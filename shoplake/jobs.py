@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import analytics, checks, dimensions, facts, marts, order_lines, staging
-from shoplake.plans.staging import LazyTables
+from shoplake.lazy import LazyTables
 from shoplake.sources.raw import load_raw_tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -239,7 +239,8 @@ def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
-    return checks.check_accepted_values_report({**wh.raw, **wh.stg})
+    return checks.check_accepted_values_report(
+        {"raw_orders": wh.raw["raw_orders"], "stg_events": wh.stg["stg_events"], "stg_products": wh.stg["stg_products"]})
 
 
 def check_line_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:

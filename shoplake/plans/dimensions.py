@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.calendar import calendar_generate
 from shoplake.functions.columns import full_name, surrogate_key
 from shoplake.operators.dedup import latest_per_key
-from shoplake.plans.staging import LazyTables
+from shoplake.lazy import LazyTables
 
 
 def dim_addresses(stg_addresses_df: DataFrame) -> DataFrame:

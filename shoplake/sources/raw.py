@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.lazy import LazyTables
 from shoplake.schemas import RAW_TABLES, raw_schema
 
 
@@ -47,6 +48,9 @@ def raw_path(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
 
 
-def load_raw_tables(spark: SparkSession, raw_dir: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
-    """The raw tables stored as ``<raw_dir>/<table>.parquet``, conformed."""
-    return {t: read_raw(spark, raw_path(raw_dir, t), t) for t in tables}
+def load_raw_tables(spark: SparkSession, raw_dir: str, tables=RAW_TABLES) -> LazyTables:
+    """The raw tables stored as ``<raw_dir>/<table>.parquet``, conformed; each is opened on first use."""
+    loaded = LazyTables()
+    for t in tables:
+        loaded.define(t, lambda t=t: read_raw(spark, raw_path(raw_dir, t), t))
+    return loaded
