@@ -23,7 +23,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -141,12 +141,15 @@ class TableStore:
     def exists(self, layer: str, table: str) -> bool:
         return self.version(layer, table) is not None
 
-    def read(self, layer: str, table: str, number: int | None = None) -> DataFrame | None:
-        """A published version (the newest by default), or None if there is none."""
+    def read(self, layer: str, table: str, number: int | None = None, periods: set[str] | None = None) -> DataFrame | None:
+        """A published version (the newest by default), or None if there is none.
+
+        ``periods`` restricts a partitioned table to those partition folders.
+        """
         entry = self.version(layer, table, number)
         if entry is None:
             return None
-        return self._read_paths(entry, self._paths(layer, table, entry))
+        return self._read_paths(entry, self._paths(layer, table, entry, periods))
 
     def _paths(self, layer: str, table: str, entry: dict, periods: set[str] | None = None) -> list[str]:
         loc = self.location(layer, table)
@@ -251,7 +254,8 @@ class TableStore:
     # -- keyed merges over load-month partitions ------------------------------
     def merge(self, layer: str, table: str, batch: DataFrame, keys: list[str],
               combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str = "date_load",
-              meta: dict | None = None, before_publish: Callable[[str], None] | None = None) -> dict:
+              meta: dict | None = None, before_publish: Callable[[str], None] | None = None,
+              layout: Callable[[], Column] | None = None) -> dict:
         """Merge ``batch`` into a keyed table stored in folders by UTC load month.
 
         ``combine(stored_rows, batch)`` gives the new rows for the stored rows it
@@ -262,31 +266,41 @@ class TableStore:
         month, or its columns differ from the batch's, the whole table is
         combined and rewritten. Writes go through a rebalance, so adaptive
         execution merges small months into few files and splits a large one.
+
+        ``layout`` gives another partition value per row (a text column), for
+        tables read by something other than load time. The version entry records
+        the partitions the merge rewrote under ``meta["touched"]`` (None when
+        it rewrote everything).
         """
+        layout = layout or (lambda: _period(load_col))
         previous = self.version(layer, table)
         stored_schema = None if previous is None else StructType.fromJson(json.loads(previous["schema"]))
         by_period = previous is not None and all("periods" in p for p in previous["parts"])
         if not by_period or _shape(stored_schema) != _shape(batch.schema):
             stored = self.read(layer, table)
-            return self._write_periods(layer, table, combine(stored, batch), [], load_col, meta, before_publish)
+            return self._write_periods(layer, table, combine(stored, batch), [], load_col,
+                                       {**(meta or {}), "touched": None}, before_publish, layout)
         stored = self.read(layer, table)
         keys_of_batch = batch.select(*keys)
-        old_periods = (stored.select(*keys, _period(load_col)).join(keys_of_batch, keys, "left_semi")
+        old_periods = (stored.select(*keys, layout().alias(PERIOD)).join(keys_of_batch, keys, "left_semi")
                        .select(PERIOD))
-        touched = {r[0] for r in old_periods.unionByName(batch.select(_period(load_col))).distinct().collect()}
+        new_periods = batch.select(layout().alias(PERIOD))
+        touched = {r[0] for r in old_periods.unionByName(new_periods).distinct().collect()}
         affected = self._read_paths(previous, self._paths(layer, table, previous, touched))
         kept = []
         for part in previous["parts"]:
             periods = {d: n for d, n in part["periods"].items() if d not in touched}
             if periods:
                 kept.append({**part, "periods": periods, "period_marks": {d: part["period_marks"][d] for d in periods}})
-        return self._write_periods(layer, table, combine(affected, batch), kept, load_col, meta, before_publish)
+        return self._write_periods(layer, table, combine(affected, batch), kept, load_col,
+                                   {**(meta or {}), "touched": sorted(touched)}, before_publish, layout)
 
     def _write_periods(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str,
-                    meta: dict | None, before_publish: Callable[[str], None] | None) -> dict:
+                       meta: dict | None, before_publish: Callable[[str], None] | None,
+                       layout: Callable[[], Column]) -> dict:
         loc = self.location(layer, table)
         folder = f"data-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        laid_out = df.withColumn(PERIOD, _period(load_col)).hint("rebalance", PERIOD)
+        laid_out = df.withColumn(PERIOD, layout()).hint("rebalance", PERIOD)
         laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{loc}/{folder}")
         layout = StructType([StructField(load_col, TimestampType()), StructField(PERIOD, StringType())])
         written = self.spark.read.schema(layout).parquet(f"{loc}/{folder}").groupBy(PERIOD).agg(
@@ -304,3 +318,13 @@ def _period(load_col: str):
     micros = F.unix_micros(F.col(load_col))
     day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")).alias(PERIOD)
+
+
+def month_layout(col: str) -> Callable[[], Column]:
+    """Partition by the UTC month ('yyyy-MM') of a timestamp column."""
+    return lambda: _period(col)
+
+
+def bucket_layout(col: str, buckets: int = 64) -> Callable[[], Column]:
+    """Partition by a hash bucket of a key column ('b0007'); NULL keys share one bucket."""
+    return lambda: F.format_string("b%04d", F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)))

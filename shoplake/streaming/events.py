@@ -7,6 +7,8 @@
 - ``event_type_hourly`` and ``product_funnel`` keep the latest row of each
   event (greatest load time) and maintain per-group counts from it, recomputing
   only the groups a micro-batch touches, including the hours late rows fall in.
+  Their keyed state is laid out by event month and by product bucket, so those
+  groups are recomputed from the partitions a micro-batch touched.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.columns import normalize_code, utc_hour_start
 from shoplake.plans.staging import stg_events
 from shoplake.schemas import SYNCED
-from shoplake.sources.storage import TableStore
+from shoplake.sources.storage import TableStore, bucket_layout, month_layout
 from shoplake.streaming.sources import read_raw_stream, run_available
 from shoplake.streaming.state import GroupedAggregateSink, LatestRowSink, distinct_users
 
@@ -41,8 +43,8 @@ def read_staged_events(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(STG_EVENTS_DDL).parquet(table_path)
 
 
-def _latest_events(store: TableStore) -> LatestRowSink:
-    return LatestRowSink(store, "silver", "event_latest_rows", "event_id", SYNCED)
+def _latest_events(store: TableStore, table: str, layout) -> LatestRowSink:
+    return LatestRowSink(store, "silver", table, "event_id", SYNCED, layout=layout)
 
 
 def _hour_groups(state: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ FUNNEL_DDL = "product_id string, page_view_events bigint, add_to_cart_events big
 def event_type_hourly(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly events and distinct users per normalised event type, each event counted once."""
-    state = _latest_events(store)
+    state = _latest_events(store, "event_latest_by_event_month", month_layout("created_at"))
     counts = GroupedAggregateSink(store, "gold", "event_type_hourly", state, ["hour_start", "event_type_code"],
                                   _hour_groups, _hour_counts)
     state.after_merge = counts
@@ -93,7 +95,7 @@ def _funnel_counts(rows: DataFrame) -> DataFrame:
 def product_funnel(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-product view and cart counts and cart users, each event counted once."""
-    state = _latest_events(store)
+    state = _latest_events(store, "event_latest_by_product", bucket_layout("product_id"))
     counts = GroupedAggregateSink(store, "gold", "product_funnel", state, ["product_id"], _funnel_rows, _funnel_counts)
     state.after_merge = counts
     stream = read_raw_stream(spark, source, "raw_events", max_files_per_trigger).select(

@@ -24,10 +24,12 @@ class LatestRowSink:
     """Keep ``table`` at the latest row per ``key`` (by ``order_col``) seen so far."""
 
     def __init__(self, store: TableStore, layer: str, table: str, key: str, order_col: str,
-                 after_merge: Callable[[DataFrame, int], None] | None = None):
+                 after_merge: Callable[[DataFrame, int], None] | None = None,
+                 layout: Callable[[], F.Column] | None = None):
         self.store, self.layer, self.table = store, layer, table
         self.key, self.order_col = key, order_col
         self.after_merge = after_merge
+        self.layout = layout
 
     def applied_batch(self) -> int:
         entry = self.store.version(self.layer, self.table)
@@ -38,7 +40,8 @@ class LatestRowSink:
             entry = self.store.version(self.layer, self.table)
             incoming = latest_per_key(batch, [self.key], self.order_col)
             self.store.merge(self.layer, self.table, incoming, [self.key], self._latest, load_col=self.order_col,
-                             meta={"batch_id": batch_id, "previous": None if entry is None else entry["version"]})
+                             meta={"batch_id": batch_id, "previous": None if entry is None else entry["version"]},
+                             layout=self.layout)
         if self.after_merge is not None:
             self.after_merge(batch, batch_id)
 
@@ -50,19 +53,33 @@ class LatestRowSink:
     def current(self) -> DataFrame | None:
         return self.store.read(self.layer, self.table)
 
-    def before_batch(self) -> DataFrame | None:
-        """The stored rows as they were before the latest applied batch."""
+    def touched(self) -> set[str] | None:
+        """Partitions the latest applied batch rewrote; None when it rewrote all of them."""
         entry = self.store.version(self.layer, self.table)
-        previous = None if entry is None else entry["meta"].get("previous")
-        return None if previous is None else self.store.read(self.layer, self.table, previous)
+        touched = None if entry is None else entry["meta"].get("touched")
+        return None if touched is None else set(touched)
+
+    def around_latest_batch(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The stored rows before and after the latest applied batch, in the partitions it touched only."""
+        entry = self.store.version(self.layer, self.table)
+        if entry is None:
+            return None, None
+        touched = self.touched()
+        after = self.store.read(self.layer, self.table, periods=touched)
+        previous = entry["meta"].get("previous")
+        before = None if previous is None else self.store.read(self.layer, self.table, previous, periods=touched)
+        return before, after
 
 
 class GroupedAggregateSink:
     """Maintain per-group aggregates over a ``LatestRowSink``'s rows.
 
     After each merge, only the groups that the batch's keys belonged to before
-    or after the merge are recomputed from the stored rows; other groups keep
-    their stored values. ``grouping`` maps a state DataFrame to rows with the
+    or after the merge are recomputed; other groups keep their stored values.
+    The state must be laid out so that all rows of a group share a partition
+    (for example by the group's month or a hash bucket of its key): the
+    groups are then recomputed from the partitions the merge touched, not from
+    the whole state. ``grouping`` maps a state DataFrame to rows with the
     group columns (rows outside every group are dropped by it), and
     ``aggregate`` maps those rows to one row per group.
     """
@@ -79,9 +96,9 @@ class GroupedAggregateSink:
         if entry is not None and entry["meta"].get("batch_id", -1) >= batch_id:
             return
         keys = batch.select(self.state.key).distinct()
-        current = self.grouping(self.state.current())
+        before, after = self.state.around_latest_batch()
+        current = self.grouping(after)
         touched = current.join(keys, self.state.key, "left_semi").select(*self.group_cols)
-        before = self.state.before_batch()
         if before is not None:
             touched = touched.unionByName(
                 self.grouping(before).join(keys, self.state.key, "left_semi").select(*self.group_cols))
