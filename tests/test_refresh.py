@@ -94,3 +94,30 @@ def test_restart_after_a_stop_equals_an_uninterrupted_run(spark, raw, full, scra
     restarted = warehouse_refresh(raw, store, AS_OF)
     assert {r.table_name: (r.layer, r.rows) for r in restarted.collect()} == full[1]
     assert _contents(store, names) == _contents(full[0], names)
+
+
+def test_check_suite_agrees_with_the_separate_reports(spark, raw, full):
+    from collections import Counter
+
+    from shoplake.plans.checks import (
+        DECLARED_CHECKS,
+        check_not_null_sources,
+        check_relationships_report,
+        check_suite,
+        check_unique_keys,
+    )
+
+    store, _ = full
+    tables = {**raw, **stored_tables(store)}
+    report = {(r.table_name, r.column_name, r.check_name): (r.failures, r.status) for r in check_suite(tables).collect()}
+    assert len(report) == 251
+    assert all((failures == 0) == (status == "pass") for failures, status in report.values())
+    for r in check_not_null_sources(raw).collect():
+        assert report[(r.table_name, r.column_name, "not_null")][0] == r.failures
+    repeated = Counter(r.table_name for r in check_unique_keys(raw).collect())
+    for table in raw:
+        for col in DECLARED_CHECKS[table].get("unique", []):
+            assert report[(table, col, "unique")][0] == repeated[table]
+    for r in check_relationships_report(tables).collect():
+        assert report[(r.child_table, r.child_column, "relationships")][0] == r.failures
+    assert report[("product_price_history", "product_id", "unique")][0] == 0
