@@ -253,7 +253,7 @@ class TableStore:
 
     # -- keyed merges over load-month partitions ------------------------------
     def merge(self, layer: str, table: str, batch: DataFrame, keys: list[str],
-              combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str = "date_load",
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str | None = "date_load",
               meta: dict | None = None, before_publish: Callable[[str], None] | None = None,
               layout: Callable[[], Column] | None = None) -> dict:
         """Merge ``batch`` into a keyed table stored in folders by UTC load month.
@@ -295,16 +295,20 @@ class TableStore:
         return self._write_periods(layer, table, combine(affected, batch), kept, load_col,
                                    {**(meta or {}), "touched": sorted(touched)}, before_publish, layout)
 
-    def _write_periods(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str,
+    def _write_periods(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str | None,
                        meta: dict | None, before_publish: Callable[[str], None] | None,
                        layout: Callable[[], Column]) -> dict:
         loc = self.location(layer, table)
         folder = f"data-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         laid_out = df.withColumn(PERIOD, layout()).hint("rebalance", PERIOD)
         laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{loc}/{folder}")
-        layout = StructType([StructField(load_col, TimestampType()), StructField(PERIOD, StringType())])
-        written = self.spark.read.schema(layout).parquet(f"{loc}/{folder}").groupBy(PERIOD).agg(
-            F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros(F.col(load_col))).alias("mark")).collect()
+        if load_col:
+            fields = [StructField(load_col, TimestampType()), StructField(PERIOD, StringType())]
+            mark = F.max(F.unix_micros(F.col(load_col)))
+        else:
+            fields, mark = [StructField(PERIOD, StringType())], F.lit(None).cast("long")
+        written = self.spark.read.schema(StructType(fields)).parquet(f"{loc}/{folder}").groupBy(PERIOD).agg(
+            F.count(F.lit(1)).alias("rows"), mark.alias("mark")).collect()
         part = {"path": folder, "periods": {str(r[PERIOD]): int(r["rows"]) for r in written},
                 "period_marks": {str(r[PERIOD]): r["mark"] for r in written}}
         parts = kept + ([part] if part["periods"] else [])

@@ -70,7 +70,7 @@ def event_type_hourly(spark: SparkSession, source: str, store: TableStore, check
     """Hourly events and distinct users per normalised event type, each event counted once."""
     state = _latest_events(store, "event_latest_by_event_month", month_layout("created_at"))
     counts = GroupedAggregateSink(store, "gold", "event_type_hourly", state, ["hour_start", "event_type_code"],
-                                  _hour_groups, _hour_counts)
+                                  _hour_groups, _hour_counts, measure="events", layout=month_layout("hour_start"))
     state.after_merge = counts
     stream = read_raw_stream(spark, source, "raw_events", max_files_per_trigger).select(
         "event_id", "event_type", "user_id", "created_at", SYNCED)
@@ -96,7 +96,8 @@ def product_funnel(spark: SparkSession, source: str, store: TableStore, checkpoi
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-product view and cart counts and cart users, each event counted once."""
     state = _latest_events(store, "event_latest_by_product", bucket_layout("product_id"))
-    counts = GroupedAggregateSink(store, "gold", "product_funnel", state, ["product_id"], _funnel_rows, _funnel_counts)
+    counts = GroupedAggregateSink(store, "gold", "product_funnel", state, ["product_id"], _funnel_rows, _funnel_counts,
+                                  measure="page_view_events", layout=bucket_layout("product_id"))
     state.after_merge = counts
     stream = read_raw_stream(spark, source, "raw_events", max_files_per_trigger).select(
         "event_id", "product_id", "event_type", "user_id", SYNCED)

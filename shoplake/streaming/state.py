@@ -85,11 +85,20 @@ class GroupedAggregateSink:
     """
 
     def __init__(self, store: TableStore, layer: str, table: str, state: LatestRowSink, group_cols: Sequence[str],
-                 grouping: Callable[[DataFrame], DataFrame], aggregate: Callable[[DataFrame], DataFrame]):
+                 grouping: Callable[[DataFrame], DataFrame], aggregate: Callable[[DataFrame], DataFrame],
+                 measure: str, layout: Callable[[], F.Column]):
         self.store, self.layer, self.table = store, layer, table
         self.state = state
         self.group_cols = list(group_cols)
         self.grouping, self.aggregate = grouping, aggregate
+        self.measure = measure
+        self.layout = layout
+
+    def _replace_groups(self, stored: DataFrame | None, updates: DataFrame) -> DataFrame:
+        kept = updates.where(F.col(self.measure).isNotNull())
+        if stored is None:
+            return kept
+        return stored.join(updates.select(*self.group_cols), self.group_cols, "left_anti").unionByName(kept)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         entry = self.store.version(self.layer, self.table)
@@ -104,10 +113,10 @@ class GroupedAggregateSink:
                 self.grouping(before).join(keys, self.state.key, "left_semi").select(*self.group_cols))
         touched = touched.distinct()
         recomputed = self.aggregate(current.join(touched, self.group_cols, "left_semi"))
-        stored = self.store.read(self.layer, self.table)
-        result = recomputed if stored is None else (
-            stored.join(touched, self.group_cols, "left_anti").unionByName(recomputed))
-        self.store.overwrite(self.layer, self.table, result, load_col=None, meta={"batch_id": batch_id})
+        # Every touched group is merged; one that has no rows left arrives with NULL measures and is removed.
+        updates = touched.join(recomputed, self.group_cols, "left")
+        self.store.merge(self.layer, self.table, updates, self.group_cols, self._replace_groups, load_col=None,
+                         meta={"batch_id": batch_id}, layout=self.layout)
 
     def current(self) -> DataFrame | None:
         return self.store.read(self.layer, self.table)
