@@ -109,3 +109,16 @@ def test_read_since_skips_older_parts(spark, scratch):
     second = store.version("silver", "t")["parts"][1]["path"]
     assert newer.inputFiles() and all(f"/{second}/" in f for f in newer.inputFiles())
     assert _rows(store.read_since("silver", "t", None), "id") == [("a",), ("b",)]
+
+
+def test_merge_with_new_columns_rewrites_everything(spark, scratch):
+    store = TableStore(spark, scratch)
+
+    def merge(stored, batch):
+        return upsert(stored, batch, ["k"], sync_schema=True)
+
+    store.merge("gold", "f", _keyed(spark, [("a", 1, "2024-01-01 10:00"), ("b", 2, "2024-02-02 10:00")]), ["k"], merge)
+    wider = spark.createDataFrame([("b", 5, ts("2024-03-01 00:00"), "x")], "k string, v int, date_load timestamp, w string")
+    entry = store.merge("gold", "f", wider, ["k"], merge)
+    assert entry["meta"]["touched"] is None
+    assert _rows(store.read("gold", "f"), "k", "v", "w") == [("a", 1, None), ("b", 5, "x")]
