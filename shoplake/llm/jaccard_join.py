@@ -166,12 +166,13 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     component_id is the smallest doc_id that links reach; two documents are linked
     when 75 % of the shingles in either are in both. A null or blank text has no
     shingles and no links. `docs` has a whole-number doc_id and text; a repeated
-    row is returned as often as it occurs. An empty table gives an empty result.
+    row is returned as often as it occurs, and one without doc_id links to nothing
+    but equal texts. An empty table gives an empty result.
     """
     signatures = shingle_signatures(docs).checkpoint()
     filled = signatures.where("n_shingles > 0")
     classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("minima").alias("minima"))
-    distinct_sets = classes.select(F.col("first_id").alias("doc_id"), "minima").checkpoint()
+    distinct_sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "minima").checkpoint()
     components = connected_components(similar_links(docs, distinct_sets))
     # Of equal sets only the first text took part; the others share its component.
     of_set = classes.join(components, F.col("first_id") == F.col("node"), "left").select(

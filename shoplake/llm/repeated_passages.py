@@ -194,7 +194,7 @@ def repeated_stretches(surroundings: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id and spans, the byte ranges (begin, end) of its text that repeats cover; they may overlap."""
-    found = anchor_rows(docs)
+    found = anchor_rows(docs.where("doc_id is not null"))
     twice = found.groupBy(F.col("anchor").alias("repeated")).agg(F.count("*").alias("n")).where("n > 1").select("repeated")
     shared = found.join(twice, F.col("anchor") == F.col("repeated")).drop("repeated").checkpoint()
     kinds = shared.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "begin", "end", "lead")).alias("place"))
@@ -224,7 +224,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs removed) and kept, the
     remaining bytes. `docs` has a whole-number doc_id, unique, and text; null is an
-    empty text. All copies of a repeat go, the first one too.
+    empty text. All copies of a repeat go, the first one too. A repeated row is
+    another occurrence; a row without doc_id takes no part and keeps its bytes.
     """
     spans = repeated_spans(docs).withColumnRenamed("doc_id", "span_id")
 
@@ -236,8 +237,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     data = part.data[part.offsets[k] : part.offsets[k + 1]]
                     edges = np.zeros(len(data) + 1, np.int64)
                     if spans.is_valid:
-                        np.add.at(edges, spans.values.field("begin").to_numpy(), 1)
-                        np.add.at(edges, spans.values.field("end").to_numpy(), -1)
+                        np.add.at(edges, np.minimum(spans.values.field("begin").to_numpy(), len(data)), 1)
+                        np.add.at(edges, np.minimum(spans.values.field("end").to_numpy(), len(data)), -1)
                     gone = np.cumsum(edges[:-1]) > 0
                     rows["n_removed"].append(int(gone.sum()))
                     rows["n_spans"].append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))
