@@ -28,11 +28,12 @@ RADIUS = 1 - SIMILAR_PERCENT / 100
 
 #: Two linked texts agree on each minimum with a chance of 75 %, and on all four of a region key with 32 %: they miss all keys with a chance below 1e-9.
 MINIMA = 128
-KEYS = 80
+KEYS = 64
 KEY_MINIMA = 4
-SPLITS = 3
+#: A region is divided by so many keys of two more minima: linked texts stay together in more than one part on average, others in fewer.
+SPLITS = 2
 #: Regions of so many texts are not divided further.
-LAST_REGION = 6
+LAST_REGION = 128
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MEMBERS = np.stack([_draw.permutation(MINIMA)[:KEY_MINIMA] for _ in range(KEYS)])
@@ -117,47 +118,53 @@ def pair_distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _split_regions(rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Smaller regions inside each region: SPLITS new keys, each with one more minimum picked by the region's key."""
+    """Smaller regions inside each region: SPLITS new keys, each with two more minima picked by the region's key."""
     own = signatures.select(F.col("doc_id").alias("signed_id"), "minima")
     keys = []
     for k in range(SPLITS):
-        at = F.pmod(F.xxhash64("region", F.lit(k)), F.lit(MINIMA)).cast("int") * 2 + 1
-        keys.append(F.xxhash64("region", F.lit(k), F.substring("minima", at, F.lit(2))))
-    return rows.join(own, F.col("doc_id") == F.col("signed_id")).select(F.explode(F.array(*keys)).alias("region"), "doc_id")
+        minimum = lambda nth: F.substring("minima", F.pmod(F.xxhash64("region", F.lit(nth)), F.lit(MINIMA)).cast("int") * 2 + 1, F.lit(2))
+        keys.append(F.xxhash64("region", F.lit(k), minimum(2 * k), minimum(2 * k + 1)))
+    return rows.join(own, F.col("doc_id") == F.col("signed_id")).select(F.explode(F.array(*keys)).alias("region"), "doc_id", "component")
 
 
 def similar_links(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Links (a, b) that connect all texts of different shingle sets which similar texts connect.
 
-    `signatures` holds one text for each set. Two texts near the same pivot are
-    connected by it and get no link of their own.
+    `signatures` holds one text for each set. Texts that other links already
+    connect are not compared again.
     """
-    regions = region_keys(signatures)
-    known, links = None, None
-    direct = None  # pairs of the last regions, still to be compared
+    regions = region_keys(signatures).withColumn("component", F.col("doc_id"))
+    links, direct, first = None, None, True
     while True:
-        pivots = regions.groupBy(F.col("region").alias("of_region")).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = regions.join(pivots, F.col("region") == F.col("of_region")).drop("of_region").where("doc_id <> pivot").checkpoint()
-        pairs = members.select("doc_id", "pivot")
-        pairs = (pairs if direct is None else pairs.union(direct)).distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["doc_id", "pivot"], "left_anti")
-        found = pair_distances(pairs.checkpoint(), docs).checkpoint()
-        known = found if known is None else known.union(found)
+        # The first pivots are the smallest ids, which most regions of a group share; later ones differ from region to region.
+        order = F.lit(0) if first else F.xxhash64("region", "doc_id")
+        pivots = regions.groupBy(F.col("region").alias("of_region")).agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
+        members = (
+            regions.join(pivots, F.col("region") == F.col("of_region"))
+            .select("region", "doc_id", "component", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.component").alias("pivot_component")).where("doc_id <> pivot").checkpoint()
+        )
+        pairs = members.where("component <> pivot_component").select("doc_id", "pivot")
+        found = pair_distances((pairs if direct is None else pairs.union(direct)).distinct().checkpoint(), docs).checkpoint()
         near = found.where("near").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
         links = near if links is None else links.union(near)
         if members.isEmpty():
             return links
-        measured = members.join(known, ["doc_id", "pivot"])
-        outside = measured.where("not near").groupBy(F.col("region").alias("of_region")).agg(F.min("distance").alias("nearest"))
-        window = measured.join(outside, F.col("region") == F.col("of_region")).where(F.col("distance") >= F.col("nearest") - RADIUS - 1e-9).select("region", "doc_id", "distance", "near")
-        sizes = window.groupBy(F.col("region").alias("of_region")).agg(F.count("*").alias("n")).where("n > 1")
-        sized = window.join(sizes, F.col("region") == F.col("of_region")).drop("of_region").checkpoint()
-        last, other = sized.where(F.col("n") <= LAST_REGION), sized.where(F.col("n") <= LAST_REGION)
-        other = other.select(F.col("region").alias("of_region"), F.col("doc_id").alias("pivot"), F.col("distance").alias("pivot_distance"), F.col("near").alias("pivot_near"))
+        connected = connected_components(links)
+        measured = (
+            members.join(found, ["doc_id", "pivot"], "left").join(connected, F.col("doc_id") == F.col("node"), "left")
+            .select("region", "doc_id", F.coalesce(connected["component"], "doc_id").alias("component"), F.coalesce("distance", F.lit(RADIUS)).alias("distance"))
+        )
+        # A region is done when its texts are connected, or when none of them lies within the radius of another's distance.
+        ranges = measured.groupBy(F.col("region").alias("of_region")).agg(
+            F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.when(F.col("distance") > RADIUS, F.col("distance"))).alias("nearest_outside")
+        ).where("least <> most")
+        in_window = F.col("nearest_outside").isNull() | (F.col("distance") >= F.col("nearest_outside") - RADIUS - 1e-9)
+        window = measured.join(ranges, F.col("region") == F.col("of_region")).where(in_window).select("region", "doc_id", "component", "distance", "n").checkpoint()
+        last = window.where(F.col("n") <= LAST_REGION)
+        other = last.select(F.col("region").alias("of_region"), F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"), F.col("distance").alias("pivot_distance"))
         within = (F.col("region") == F.col("of_region")) & (F.col("doc_id") > F.col("pivot")) & (F.abs(F.col("distance") - F.col("pivot_distance")) <= RADIUS + 1e-9)
-        direct = last.join(other, within).where("not (near and pivot_near)").select("doc_id", "pivot")
-        regions = _split_regions(sized.where(F.col("n") > LAST_REGION), signatures).checkpoint()
+        direct = last.join(other, within).where("component <> pivot_component").select("doc_id", "pivot")
+        regions, first = _split_regions(window.where(F.col("n") > LAST_REGION), signatures).checkpoint(), False
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
