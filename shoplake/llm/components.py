@@ -6,35 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _to_least(edges: DataFrame) -> DataFrame:
+    """Link every neighbour of a node, and the node, to the smallest of them; `edges` has node and neighbour."""
+    least = edges.groupBy(F.col("node").alias("of_node")).agg(F.min("neighbour").alias("least")).withColumn("least", F.least("of_node", "least"))
+    moved = edges.join(least, F.col("node") == F.col("of_node")).select(F.col("neighbour").alias("a"), F.col("least").alias("b"))
+    return moved.union(least.select("of_node", "least")).where("a <> b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component, the smallest node that it reaches, for every node of an edge.
 
-    `edges` has long columns a and b. Every round links each node's neighbours to the
-    smallest node among them, first the larger neighbours, then the smaller ones,
-    until each component is a star; the number of rounds grows with the logarithm
-    of the longest path. Minima are combined before they are shuffled, so a node
-    with very many edges is no bottleneck.
+    `edges` has long columns a and b. Each round links the neighbours of every
+    node to the smallest one, until every component is a star around its smallest
+    node; the rounds grow with the logarithm of the longest path. Minima are
+    combined before they are shuffled, so a node with very many edges is no
+    bottleneck.
     """
-
-    def fingerprint(table: DataFrame) -> tuple:
-        return tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    def linked(table: DataFrame, smaller: bool) -> DataFrame:
-        """Replace each edge (a, b) by (b, m) where m is the smallest of a and the neighbours considered."""
-        least = table.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        joined = table.join(least, table["a"] == least["node"])
-        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
-        if smaller:
-            moved = moved.union(least.select(F.col("node").alias("a"), F.col("m").alias("b")))
-        else:
-            moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        return moved.where("a <> b").distinct()
-
     stars = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while (now := fingerprint(stars)) != before:
-        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = linked(both, smaller=False).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        stars, before = linked(large, smaller=True).checkpoint(), now
-    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+    while True:
+        # In a star no centre hangs on another node, and every other node on one centre only.
+        loose = stars.select("b").distinct().join(stars.select(F.col("a").alias("b")), "b", "left_semi").limit(1)
+        double = stars.groupBy("a").count().where("count > 1").select("a").limit(1)
+        if loose.union(double).isEmpty():
+            break
+        both = stars.select(F.col("a").alias("node"), F.col("b").alias("neighbour")).union(stars.select("b", "a"))
+        stars = _to_least(both).distinct().checkpoint()
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)

@@ -127,14 +127,15 @@ def _split_regions(rows: DataFrame, signatures: DataFrame) -> DataFrame:
     return rows.join(own, F.col("doc_id") == F.col("signed_id")).select(F.explode(F.array(*keys)).alias("region"), "doc_id", "component")
 
 
-def similar_links(docs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all texts of different shingle sets which similar texts connect.
+def similar_components(docs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """node and component of every text that has a link to a text with another shingle set.
 
     `signatures` holds one text for each set. Texts that other links already
     connect are not compared again.
     """
     regions = region_keys(signatures).withColumn("component", F.col("doc_id"))
-    links, direct, first = None, None, True
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    connected, direct, first = connected_components(links), None, True
     while True:
         # The first pivots are the smallest ids, which most regions of a group share; later ones differ from region to region.
         order = F.lit(0) if first else F.xxhash64("region", "doc_id")
@@ -146,10 +147,11 @@ def similar_links(docs: DataFrame, signatures: DataFrame) -> DataFrame:
         pairs = members.where("component <> pivot_component").select("doc_id", "pivot")
         found = pair_distances((pairs if direct is None else pairs.union(direct)).distinct().checkpoint(), docs).checkpoint()
         near = found.where("near").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-        links = near if links is None else links.union(near)
+        if not near.isEmpty():
+            links = links.union(near)
+            connected = connected_components(links)
         if members.isEmpty():
-            return links
-        connected = connected_components(links)
+            return connected
         measured = (
             members.join(found, ["doc_id", "pivot"], "left").join(connected, F.col("doc_id") == F.col("node"), "left")
             .select("region", "doc_id", F.coalesce(connected["component"], "doc_id").alias("component"), F.coalesce("distance", F.lit(RADIUS)).alias("distance"))
@@ -180,7 +182,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     filled = signatures.where("n_shingles > 0")
     classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("minima").alias("minima"))
     distinct_sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "minima").checkpoint()
-    components = connected_components(similar_links(docs, distinct_sets))
+    components = similar_components(docs, distinct_sets)
     # Of equal sets only the first text took part; the others share its component.
     of_set = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.col("n_shingles").alias("size"), F.coalesce("component", "first_id").alias("component")
