@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.storage import stored
 from shoplake.llm.text_arrays import TextSlice, map_texts, mix, span_hashes, text_slices
 
 MIN_BYTES = 200
-GRAM = 32
+GRAM = 20
 REACH = MIN_BYTES - GRAM  # how far before an anchor a stretch that contains it can begin
 BROADCAST_ROWS = 1_000_000
 #: Anchors with more distinct surroundings than this are compared stretch by stretch, over many tasks.
@@ -195,22 +196,26 @@ def repeated_stretches(surroundings: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id and spans, the byte ranges (begin, end) of its text that repeats cover; they may overlap."""
     found = anchor_rows(docs.where("doc_id is not null"))
-    twice = found.groupBy(F.col("anchor").alias("repeated")).agg(F.count("*").alias("n")).where("n > 1").select("repeated")
-    shared = found.join(twice, F.col("anchor") == F.col("repeated")).drop("repeated").checkpoint()
-    kinds = shared.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "begin", "end", "lead")).alias("place"))
-    groups = kinds.groupBy(F.col("anchor").alias("of_anchor")).agg(F.count("*").alias("kinds"))
-    kinds = kinds.join(groups, F.col("anchor") == F.col("of_anchor")).drop("of_anchor").checkpoint()
+    groups = found.groupBy(F.col("anchor").alias("of_anchor")).agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed")).where("n > 1").drop("n")
+    shared = stored(found.join(groups, F.col("anchor") == F.col("of_anchor")).drop("of_anchor"))
+    # Most anchors have the same surroundings everywhere; only the others need a closer look.
+    mixed = shared.where("mixed")
+    kinds = mixed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "begin", "end", "lead")).alias("place"))
+    sizes = kinds.groupBy(F.col("anchor").alias("of_anchor")).agg(F.count("*").alias("kinds"))
+    kinds = stored(kinds.join(sizes, F.col("anchor") == F.col("of_anchor")).drop("of_anchor"))
 
     whole = kinds.where("n > 1").select(F.col("anchor").alias("of_anchor"), F.col("around").alias("of_around"))
-    spans = shared.join(whole, (F.col("anchor") == F.col("of_anchor")) & (F.col("around") == F.col("of_around"))).select("doc_id", "begin", "end")
+    spans = shared.where("not mixed").select("doc_id", "begin", "end").union(
+        mixed.join(whole, (F.col("anchor") == F.col("of_anchor")) & (F.col("around") == F.col("of_around"))).select("doc_id", "begin", "end")
+    )
 
-    wanted = kinds.where("kinds > 1").select("anchor", "around", "n", "kinds", F.col("place.doc_id").alias("place_id"), F.col("place.begin").alias("begin"), F.col("place.end").alias("end"), F.col("place.lead").alias("lead"))
-    by_text = wanted.groupBy("place_id").agg(F.collect_list(F.struct("anchor", "around", "n", "kinds", "begin", "end", "lead")).alias("places")).checkpoint()
+    wanted = kinds.select("anchor", "around", "n", "kinds", F.col("place.doc_id").alias("place_id"), F.col("place.begin").alias("begin"), F.col("place.end").alias("end"), F.col("place.lead").alias("lead"))
+    by_text = wanted.groupBy("place_id").agg(F.collect_list(F.struct("anchor", "around", "n", "kinds", "begin", "end", "lead")).alias("places"))
     by_text = F.broadcast(by_text) if wanted.count() <= BROADCAST_ROWS // 20 else by_text
-    surroundings = (
+    surroundings = stored(
         docs.select("doc_id", F.col("text").cast("binary").alias("raw")).join(by_text, F.col("doc_id") == F.col("place_id"))
         .select("raw", F.explode("places").alias("place"))
-        .select("place.anchor", "place.around", "place.kinds", "place.lead", F.expr("substring(raw, place.begin + 1, place.end - place.begin)").alias("bytes")).checkpoint()
+        .select("place.anchor", "place.around", "place.kinds", "place.lead", F.expr("substring(raw, place.begin + 1, place.end - place.begin)").alias("bytes"))
     )
     parts = repeated_parts(surroundings.where(F.col("kinds") <= GROUP_LIMIT)).union(repeated_stretches(surroundings.where(F.col("kinds") > GROUP_LIMIT)))
     single = wanted.where("n = 1").select(F.col("anchor").alias("of_anchor"), F.col("around").alias("of_around"), F.col("place_id").alias("doc_id"), F.col("begin").alias("offset"))
