@@ -300,6 +300,26 @@ def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.check_suite({**raw, **stored_tables(store)})
 
 
+def check_suite_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the checks as a job that stores its report and may end as failed; summarise the stored report per table."""
+    from shoplake.plans.refresh import stored_tables
+    from shoplake.sources.storage import new_run_root
+    raw, store, _ = _refreshed(spark, raw_dir, "check-suite-run")
+    report_path = f"{new_run_root(spark, 'check-report')}/report"
+    failed = False
+    try:
+        checks.run_check_suite({**raw, **stored_tables(store)}, report_path)
+    except checks.ChecksFailed:
+        failed = True
+    return checks.check_run_summary(spark.read.parquet(report_path), failed)
+
+
+def orders_by_calendar_week(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, units and revenue per calendar week."""
+    warehouse = _wh(spark, raw_dir)
+    return marts.orders_by_calendar_week(warehouse.fact_order_items, warehouse.dims["dim_date"])
+
+
 def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     from shoplake.plans.histories import product_price_history as history
     return history(load_raw_tables(spark, raw_dir, ["raw_products"])["raw_products"])

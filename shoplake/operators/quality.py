@@ -63,7 +63,7 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL value equals no value of the parent column."""
-    parents = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    parents = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     return (
         child.where(_c(col).isNotNull())
         .join(parents, _c(col) == F.col("_parent_key"), "left_anti")

@@ -1,8 +1,9 @@
 """Global row numbering without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here
-the rows are range-partitioned and sorted on the ordering, numbered inside
-each partition, and shifted by the sizes of all earlier partitions. The offset
+the rows are range-partitioned and sorted on the ordering, and stored once
+together with their partition and their position in it. Partition sizes and row
+numbers both come from that stored copy, so they cannot disagree. The offset
 table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
 """
@@ -14,54 +15,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PLACE = "_rank_place"
 _PARTITION = "_rank_partition"
-_LOCAL = "_rank_local"
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: positions 1..n in ``order``, without gaps.
 
     ``order`` must be a total order for a deterministic result (add a tiebreak).
+    The sorted rows are written to the session's checkpoint folder.
     """
-    order = list(order)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ranged.select(
-        "*",
-        F.spark_partition_id().alias(_PARTITION),
-        F.monotonically_increasing_id().alias(_LOCAL),
-    )
     # monotonically_increasing_id is (partition << 33) + position in partition.
-    numbered = numbered.withColumn(_LOCAL, F.col(_LOCAL) - F.shiftleft(F.col(_PARTITION).cast("long"), 33))
-    sizes = numbered.groupBy(_PARTITION).agg(F.count(F.lit(1)).alias("_size"))
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(_PLACE, F.monotonically_increasing_id()).checkpoint()
+    partition = F.shiftright(_PLACE, 33)
+    sizes = placed.groupBy(partition.alias(_PARTITION)).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(_PARTITION).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PARTITION, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.col(_PLACE) - F.shiftleft(partition, 33)
     return (
-        numbered.join(F.broadcast(offsets), _PARTITION)
-        .withColumn(name, (F.col("_offset") + F.col(_LOCAL) + 1).cast("int"))
-        .drop(_PARTITION, _LOCAL, "_offset")
+        placed.join(F.broadcast(offsets), partition == F.col(_PARTITION))
+        .withColumn(name, (F.col("_offset") + position + 1).cast("int"))
+        .drop(_PLACE, _PARTITION, "_offset")
     )
 
 
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def add_row_numbers(df: DataFrame, rankings: dict[str, Sequence[Column]], key: str,
-                    single_task_rows: int | None = None) -> DataFrame:
-    """Add one gap-free 1..n column per entry of ``rankings`` (name -> total order).
-
-    The input is materialised once with ``checkpoint()`` (in the session's
-    checkpoint folder), so the rankings do not recompute its lineage, and its
-    row count is checked: up to ``single_task_rows`` rows are numbered with a
-    plain window in one task; beyond that each ranking uses the distributed
-    ``global_row_number`` and is joined back on ``key`` (unique, NULL allowed once).
-    """
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    base = df.checkpoint(eager=True)
-    if base.count() <= limit:
-        return base.select("*", *[F.row_number().over(Window.orderBy(*order)).alias(name)
-                                  for name, order in rankings.items()])
-    out = base
+def add_row_numbers(df: DataFrame, rankings: dict[str, Sequence[Column]]) -> DataFrame:
+    """Add one gap-free 1..n column per entry of ``rankings`` (name -> total order)."""
     for name, order in rankings.items():
-        ranks = global_row_number(base, order, name).select(F.col(key).alias("_rank_key"), name)
-        out = out.join(ranks, out[key].eqNullSafe(ranks["_rank_key"])).drop("_rank_key")
-    return out
+        df = global_row_number(df, order, name)
+    return df

@@ -242,7 +242,7 @@ def _accepted_rows_sql(table: str, col: str, values) -> str:
 
 def _orphan_rows_sql(child: str, col: str, parent: str, field: str) -> str:
     return (f"SELECT ch.{_i(col)} FROM {{{child}}} ch LEFT ANTI JOIN "
-            f"(SELECT DISTINCT {_i(field)} AS parent_key FROM {{{parent}}} WHERE {_i(field)} IS NOT NULL) pa "
+            f"(SELECT {_i(field)} AS parent_key FROM {{{parent}}} WHERE {_i(field)} IS NOT NULL) pa "
             f"ON ch.{_i(col)} = pa.parent_key WHERE ch.{_i(col)} IS NOT NULL")
 
 
@@ -362,6 +362,30 @@ def suite_failed(report: DataFrame) -> bool:
     return report.where(F.col("status") == "fail").limit(1).count() > 0
 
 
+class ChecksFailed(Exception):
+    """A check run ended with at least one failed check; its report is stored."""
+
+
+def run_check_suite(tables: dict[str, DataFrame], report_path: str) -> DataFrame:
+    """Store the suite's full report as Parquet, then raise ``ChecksFailed`` if any check failed.
+
+    Returns the stored report when every check passed.
+    """
+    check_suite(tables).write.parquet(report_path)
+    report = _session(tables).read.parquet(report_path)
+    if suite_failed(report):
+        raise ChecksFailed(f"data checks failed, see {report_path}")
+    return report
+
+
+def check_run_summary(report: DataFrame, run_failed: bool) -> DataFrame:
+    """Checks, failed checks and failures per table of a stored report, with how the run ended."""
+    return report.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if(F.col("status") == "fail").alias("failed_checks"),
+        F.sum("failures").cast("bigint").alias("failures"),
+    ).withColumn("run_status", F.lit("failed" if run_failed else "passed"))
+
+
 def check_surrogate_key_collisions(raw_addresses: DataFrame, raw_order_items: DataFrame) -> DataFrame:
     """Keys that two or more distinct business tuples hash to.
 

@@ -62,7 +62,7 @@ def mart_product_conversion(fact_events_df: DataFrame, fact_order_items_df: Data
         "rank_by_quantity": [F.col("purchase_quantity").desc(), tiebreak],
         "rank_by_revenue": [F.col("purchase_revenue").desc(), tiebreak],
         "rank_by_view_to_cart_rate": [F.col("view_to_add_to_cart_rate").desc_nulls_last(), tiebreak],
-    }, key="product_sk")
+    })
     return ranked.select(
         "product_sk", "product_id", "product_name", "page_view_events", "add_to_cart_events", "add_to_cart_users",
         "purchase_orders", "purchase_quantity", "purchase_revenue", "view_to_add_to_cart_rate",
@@ -113,8 +113,7 @@ def mart_shipping_performance(fact_order_items_df: DataFrame, dim_shipping_servi
         F.avg("on_time").cast("double").alias("on_time_rate"),
     )
     ranked = add_row_numbers(
-        per_carrier, {"rank_by_orders": [F.col("orders_count").desc(), F.col("shipping_service_id").asc_nulls_last()]},
-        key="shipping_service_sk")
+        per_carrier, {"rank_by_orders": [F.col("orders_count").desc(), F.col("shipping_service_id").asc_nulls_last()]})
     return ranked.select(
         "shipping_service_sk", "shipping_service_id", "shipping_service_name",
         F.col("orders_count").cast("bigint").alias("orders_count"),
@@ -122,3 +121,24 @@ def mart_shipping_performance(fact_order_items_df: DataFrame, dim_shipping_servi
         F.col("shipping_cost_total").cast("decimal(22,2)").alias("shipping_cost_total"),
         "avg_shipping_cost_pct", "avg_days_to_deliver", "on_time_rate", "rank_by_orders",
     )
+
+
+def orders_by_calendar_week(fact_order_items: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders, units and allocated revenue per week, once for Sunday-based and once for ISO weeks.
+
+    Weeks come from the calendar dimension; lines without a date form one row per calendar.
+    """
+    weeks = dim_date.select("date_day", F.explode(F.array(
+        F.struct(F.lit("sunday").alias("calendar"), F.col("week_start_date").alias("week_start"),
+                 F.col("week_end_date").alias("week_end"), F.lit(None).cast("int").alias("iso_week")),
+        F.struct(F.lit("iso").alias("calendar"), F.col("iso_week_start_date").alias("week_start"),
+                 F.col("iso_week_end_date").alias("week_end"), F.col("iso_week_of_year").cast("int").alias("iso_week")),
+    )).alias("week")).select("date_day", "week.*")
+    lines = fact_order_items.select("order_date", "order_id", "quantity", "order_total_line")
+    dated = lines.join(F.broadcast(weeks), F.col("order_date") == F.col("date_day"))  # two rows for each calendar day
+    undated = lines.where(F.col("order_date").isNull()).select(
+        "*", F.explode(F.array(F.lit("sunday"), F.lit("iso"))).alias("calendar"), F.lit(None).cast("date").alias("week_start"),
+        F.lit(None).cast("date").alias("week_end"), F.lit(None).cast("int").alias("iso_week"))
+    return dated.drop("date_day").unionByName(undated).groupBy("calendar", "week_start", "week_end", "iso_week").agg(
+        F.countDistinct("order_id").alias("orders"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("order_total_line").cast("decimal(26,4)").alias("revenue"))

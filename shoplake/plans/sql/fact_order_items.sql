@@ -1,26 +1,25 @@
 -- uses: int_order_items_promos, stg_orders, dim_users, dim_products, dim_promos, dim_order_status, dim_addresses, dim_shipping_service
-WITH headers AS (
-  SELECT * FROM stg_orders
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY date_load DESC) = 1
-), j AS (
-  SELECT i.*, h.order_id AS h_order_id, h.user_id, h.promo_id, h.status, h.address_id, h.shipping_service_id,
-         h.order_created_at, h.estimated_delivery_at, h.delivered_at, h.tracking_id,
-         CAST(timezone('UTC', h.order_created_at) AS DATE) AS created_day,
-         CAST(CAST(i.order_cost_unit AS DECIMAL(38,8)) * 100000000 AS HUGEINT) * CAST(i.quantity AS HUGEINT) AS cost_x,
-         CAST(CAST(i.order_total_unit AS DECIMAL(38,8)) * 100000000 AS HUGEINT) * CAST(i.quantity AS HUGEINT) AS total_x
-  FROM int_order_items_promos i LEFT JOIN headers h ON i.order_id = h.order_id
+-- A surrogate key is the MD5 of its code, and NULL unless the dimension has a member with that code.
+WITH latest AS (
+  SELECT order_id AS key, arg_max(s, date_load) AS header FROM stg_orders s GROUP BY order_id
+), lines AS (
+  SELECT l.*, header, CAST(timezone('UTC', header.order_created_at) AS DATE) AS created_day,
+         list_transform([order_cost_unit, order_total_unit], lambda unit: CAST(CAST(unit AS DECIMAL(38,8)) * 100000000 AS HUGEINT) * CAST(quantity AS HUGEINT)) AS exact
+  FROM int_order_items_promos l LEFT JOIN latest ON key = l.order_id
+), rounded AS (
+  SELECT *, list_transform(exact, lambda x: CAST(CAST(sign(x) * ((2 * abs(x) + 10000) // 20000) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(16,4))) AS amounts FROM lines
 )
 SELECT
-  j.order_items_id, du.user_sk, dp.product_sk, dpr.promo_sk, dos.order_status_sk, da.address_sk, dss.shipping_service_sk,
-  CASE WHEN created_day >= DATE '2020-01-01' AND created_day < DATE '2030-12-31' THEN created_day END AS order_date,
-  j.h_order_id AS order_id, j.quantity, j.order_total_quantity, j.shipping_cost_order, j.shipping_cost_line, j.promo_amount_line,
-  CAST(CAST(sign(cost_x) * ((2 * abs(cost_x) + 10000) // 20000) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(16,4)) AS order_cost_line,
-  CAST(CAST(sign(total_x) * ((2 * abs(total_x) + 10000) // 20000) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(16,4)) AS order_total_line,
-  j.order_created_at, j.estimated_delivery_at, j.delivered_at, j.tracking_id, j.date_load
-FROM j
-LEFT JOIN dim_users du ON j.user_id = du.user_id
-LEFT JOIN dim_products dp ON j.product_id = dp.product_id
-LEFT JOIN dim_promos dpr ON j.promo_id = dpr.promo_id
-LEFT JOIN dim_order_status dos ON j.status = dos.order_status_code
-LEFT JOIN dim_addresses da ON j.address_id = da.address_id
-LEFT JOIN dim_shipping_service dss ON j.shipping_service_id = dss.shipping_service_sk
+  order_items_id,
+  CASE WHEN header.user_id IN (SELECT user_id FROM dim_users) THEN md5(header.user_id) END AS user_sk,
+  CASE WHEN product_id IN (SELECT product_id FROM dim_products) THEN md5(product_id) END AS product_sk,
+  CASE WHEN header.promo_id IN (SELECT promo_id FROM dim_promos) THEN md5(header.promo_id) END AS promo_sk,
+  CASE WHEN header.status IN (SELECT order_status_code FROM dim_order_status) THEN md5(header.status) END AS order_status_sk,
+  CASE WHEN header.address_id IN (SELECT address_id FROM dim_addresses) THEN md5(header.address_id) END AS address_sk,
+  CASE WHEN header.shipping_service_id IN (SELECT shipping_service_sk FROM dim_shipping_service) THEN header.shipping_service_id END AS shipping_service_sk,
+  if(created_day BETWEEN DATE '2020-01-01' AND DATE '2030-12-30', created_day, NULL) AS order_date,
+  header.order_id AS order_id, quantity, order_total_quantity, shipping_cost_order, shipping_cost_line, promo_amount_line,
+  amounts[1] AS order_cost_line, amounts[2] AS order_total_line,
+  header.order_created_at AS order_created_at, header.estimated_delivery_at AS estimated_delivery_at,
+  header.delivered_at AS delivered_at, header.tracking_id AS tracking_id, date_load
+FROM rounded

@@ -1,4 +1,4 @@
-"""The distributed row number equals a single-task window on a total order, across many partitions."""
+"""Distributed row numbers equal a single-task window on a total order, and keep every row."""
 
 from __future__ import annotations
 
@@ -25,10 +25,12 @@ def test_distributed_row_number_equals_window(spark):
     assert sorted(got.values()) == list(range(1, 5001))
 
 
-def test_both_paths_of_add_row_numbers_agree(spark):
-    df = spark.createDataFrame(_rows(2000, 11), "id int, metric int, rate double")
-    rankings = {"by_metric": [F.col("metric").desc(), F.col("id").asc()],
-                "by_rate": [F.col("rate").desc_nulls_last(), F.col("id").asc()]}
-    small = {tuple(r) for r in add_row_numbers(df, rankings, "id").collect()}
-    large = {tuple(r) for r in add_row_numbers(df, rankings, "id", single_task_rows=0).select(*df.columns, *rankings).collect()}
-    assert small == large
+def test_many_rows_with_a_key_outside_the_ordering_keep_gapless_ranks(spark):
+    n = 300_000
+    df = spark.range(n).select(F.md5(F.col("id").cast("string")).alias("key"), (F.col("id") * 7919 % n).alias("score"),
+                               F.col("id").alias("name"), F.repeat(F.lit("x"), 200).alias("padding"))
+    ranked = add_row_numbers(df.repartition(12), {"by_score": [F.col("score").desc()], "by_name": [F.col("name")]})
+    row = ranked.agg(F.count("*"), F.countDistinct("key"), F.countDistinct("by_score"), F.min("by_score"), F.max("by_score"),
+                     F.countDistinct("by_name"), F.max("by_name"), F.count_if(F.col("by_name") != F.col("name") + 1),
+                     F.count_if(F.col("by_score") != n - F.col("score"))).first()
+    assert tuple(row) == (n, n, n, 1, n, n, n, 0, 0)
