@@ -53,8 +53,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     `docs` has doc_id and source. `weights` gives the target weight of each source;
     one without a weight gets the smallest weight given. By default a source weighs
     the square root of its size, which lifts small sources. Every row appears
-    once: when a source is used up, the others share its place in proportion to
-    their weights. Null is a source of its own. A source's rows are shuffled by a
+    once: the last blocks of a source are spread over one cycle, and then the others
+    share its place in proportion to their weights. Null is a source of its own. A source's rows are shuffled by a
     hash of doc_id. Positions are unique and ascending but leave gaps after a
     source's last, partly filled block. An existing column mix_position is replaced.
     """

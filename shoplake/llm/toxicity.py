@@ -44,29 +44,27 @@ def _terms(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return pairs // TERM_BINS, pairs % TERM_BINS
 
 
-def _fit(matrix: np.ndarray, labels: np.ndarray, rank: int, epochs: int, seed: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _fit(matrix: np.ndarray, labels: np.ndarray, rank: int, steps: int, seed: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Linear weights, factors and bias that minimise the regularised logistic loss (Adam)."""
     rng = np.random.default_rng(seed)
     weights = [np.zeros((matrix.shape[1], 1), np.float32), rng.normal(0, 0.02, (matrix.shape[1], rank)).astype(np.float32), np.zeros((1, 1), np.float32)]
-    first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
-        order = rng.permutation(len(matrix))
-        for k in range(0, len(order), 256):
-            step += 1
-            x, y = matrix[order[k : k + 256]], labels[order[k : k + 256]]
-            linear, factors, bias = weights
-            vectors = x @ factors
-            logits = bias[0, 0] + (x @ linear)[:, 0] + 0.5 * (vectors**2 - x @ factors**2).sum(1)
-            error = ((1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) / len(y))[:, None]
-            grads = [x.T @ error + 1e-4 * linear, x.T @ (error * vectors) - factors * (x.T @ error) + 1e-4 * factors, error.sum(keepdims=True)]
-            for i, g in enumerate(grads):
-                first[i] += 0.1 * (g - first[i])
-                second[i] += 0.01 * (g * g - second[i])
-                weights[i] = weights[i] - (0.02 * first[i] / (1 - 0.9**step) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    for step in range(1, steps + 1):
+        drawn = rng.integers(0, len(matrix), 256)
+        x, y = matrix[drawn], labels[drawn]
+        linear, factors, bias = weights
+        vectors = x @ factors
+        logits = bias[0, 0] + (x @ linear)[:, 0] + 0.5 * (vectors**2 - x @ factors**2).sum(1)
+        error = ((1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) / len(y))[:, None]
+        grads = [x.T @ error + 1e-4 * linear, x.T @ (error * vectors) - factors * (x.T @ error) + 1e-4 * factors, error.sum(keepdims=True)]
+        for i, g in enumerate(grads):
+            first[i] += 0.1 * (g - first[i])
+            second[i] += 0.01 * (g * g - second[i])
+            weights[i] = weights[i] - (0.02 * first[i] / (1 - 0.9**step) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     return weights[0][:, 0], weights[1], float(weights[2][0, 0])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, terms: int = 2048, rank: int = 4, epochs: int = 12) -> FactorizationMachine | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, terms: int = 2048, rank: int = 4, steps: int = 300) -> FactorizationMachine | None:
     """Train on at most `per_class` toxic and `per_class` other texts, drawn by a hash of doc_id.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0, 1 or null). The
@@ -99,7 +97,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, te
     matrix = np.zeros((len(target), len(selected)), np.float32)
     used = column[bins] >= 0
     matrix[owner[used], column[bins[used]]] = 1
-    linear, factors, bias = _fit(matrix, target.astype(np.float32), rank, epochs, seed=0)
+    linear, factors, bias = _fit(matrix, target.astype(np.float32), rank, steps, seed=0)
     # The sample draws the classes evenly; move the bias to the share of toxic labels.
     bias += float(np.log(totals[1] / totals[0]) - np.log(target.mean() / (1 - target.mean())))
     return FactorizationMachine(column, linear, factors, bias)
