@@ -91,7 +91,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, te
     seen = np.bincount(bins, minlength=TERM_BINS)
     expected = seen * target.mean()
     surprise = np.where(seen >= 3, np.abs(toxic - expected) / np.sqrt(expected + 1), 0)
-    selected = np.argsort(-surprise, kind="stable")[:terms]
+    selected = np.argsort(-surprise, kind="stable")[: min(terms, int((surprise > 3).sum()))]  # chance alone seldom reaches three deviations
     column = np.full(TERM_BINS, -1, np.int32)
     column[selected] = np.arange(len(selected))
     matrix = np.zeros((len(target), len(selected)), np.float32)
