@@ -3,8 +3,9 @@ tables (``<raw_dir>/<table>.parquet``) and returns one result DataFrame.
 
 Jobs that only read compose the plans lazily, so Catalyst sees one plan per
 result and prunes and pushes down into the raw scans. Jobs that store tables
-(the warehouse refresh, the histories, the streams) write under the folder the
-session names in ``spark.checkpoint.dir``.
+(appended staging tables, dimensions, allocated lines, facts, marts, histories,
+the warehouse refresh, the streams) write under the folder the session names in
+``spark.checkpoint.dir`` and return what they stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import analytics, checks, dimensions, facts, marts, order_lines, staging
 from shoplake.lazy import LazyTables
+from shoplake.plans.refresh import build_table
 from shoplake.sources.raw import load_raw_tables
+from shoplake.sources.storage import TableStore, new_run_root
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -83,6 +86,12 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, raw_dir)
 
 
+def _stored(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    """Store a table, with the stored tables it is built from, in a fresh folder under the work root; returns its rows."""
+    store = TableStore(spark, new_run_root(spark, table), "dev")
+    return build_table(load_raw_tables(spark, raw_dir), store, DEFAULT_AS_OF, table)
+
+
 # -- staging ------------------------------------------------------------------
 
 def stg_addresses(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -118,7 +127,7 @@ def stg_promo_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stg_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).stg["stg_orders"]
+    return _stored(spark, raw_dir, "stg_orders")
 
 
 def stg_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -130,11 +139,11 @@ def stg_shipping_service(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stg_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).stg["stg_order_items"]
+    return _stored(spark, raw_dir, "stg_order_items")
 
 
 def stg_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).stg["stg_events"]
+    return _stored(spark, raw_dir, "stg_events")
 
 
 def stg_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -144,7 +153,7 @@ def stg_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- dimensions -----------------------------------------------------------------
 
 def dim_addresses(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_addresses"]
+    return _stored(spark, raw_dir, "dim_addresses")
 
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -152,53 +161,53 @@ def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dim_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_event_type"]
+    return _stored(spark, raw_dir, "dim_event_type")
 
 
 def dim_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_order_status"]
+    return _stored(spark, raw_dir, "dim_order_status")
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_products"]
+    return _stored(spark, raw_dir, "dim_products")
 
 
 def dim_promos(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_promos"]
+    return _stored(spark, raw_dir, "dim_promos")
 
 
 def dim_shipping_service(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_shipping_service"]
+    return _stored(spark, raw_dir, "dim_shipping_service")
 
 
 def dim_users(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dims["dim_users"]
+    return _stored(spark, raw_dir, "dim_users")
 
 
 # -- allocated lines, facts, marts -----------------------------------------------
 
 def int_order_items_promos(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).allocated
+    return _stored(spark, raw_dir, "int_order_items_promos")
 
 
 def fact_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).fact_order_items
+    return _stored(spark, raw_dir, "fact_order_items")
 
 
 def fact_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).fact_events
+    return _stored(spark, raw_dir, "fact_events")
 
 
 def mart_product_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).mart_product_conversion()
+    return _stored(spark, raw_dir, "mart_product_conversion")
 
 
 def mart_shipping_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).mart_shipping_performance()
+    return _stored(spark, raw_dir, "mart_shipping_performance")
 
 
 def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return marts.top_products_by_revenue(_wh(spark, raw_dir).mart_product_conversion())
+    return marts.top_products_by_revenue(mart_product_conversion(spark, raw_dir))
 
 
 def allocation_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -321,13 +330,11 @@ def orders_by_calendar_week(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from shoplake.plans.histories import product_price_history as history
-    return history(load_raw_tables(spark, raw_dir, ["raw_products"])["raw_products"])
+    return _stored(spark, raw_dir, "product_price_history")
 
 
 def promo_discount_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from shoplake.plans.histories import promo_discount_history as history
-    return history(load_raw_tables(spark, raw_dir, ["raw_promos"])["raw_promos"])
+    return _stored(spark, raw_dir, "promo_discount_history")
 
 
 def raw_source_load(spark: SparkSession, raw_dir: str) -> DataFrame:

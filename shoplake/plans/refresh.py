@@ -54,6 +54,15 @@ TABLES: list[tuple[str, str]] = [
     ("product_price_history", SILVER), ("promo_discount_history", SILVER),
 ]
 LAYER = dict(TABLES)
+# The stored tables that a table is built from; all others are built from the raw tables alone.
+INPUTS = {
+    "int_order_items_promos": ["stg_orders", "stg_order_items", "dim_promos"],
+    "fact_order_items": ["int_order_items_promos", "dim_users", "dim_products", "dim_promos", "dim_order_status",
+                         "dim_addresses", "dim_shipping_service"],
+    "fact_events": ["stg_events", "dim_users", "dim_products", "dim_event_type"],
+    "mart_product_conversion": ["fact_events", "fact_order_items", "dim_products"],
+    "mart_shipping_performance": ["fact_order_items", "dim_shipping_service"],
+}
 INCREMENTAL_TABLES = [
     ("stg_events", SILVER), ("stg_orders", SILVER), ("stg_order_items", SILVER),
     ("int_order_items_promos", SILVER), ("fact_events", GOLD), ("fact_order_items", GOLD),
@@ -75,12 +84,12 @@ class _Run:
         self.store.overwrite(LAYER[table], table, df, meta=meta, load_col=load_col, before_publish=self.before_publish)
 
     # -- silver ----------------------------------------------------------------
-    def appended_staging(self) -> None:
-        for table, (raw_name, build) in APPENDED.items():
-            mark = self.store.high_water_mark(SILVER, table)
-            batch = build(incremental_filter(self.raw[raw_name], mark, SYNCED))
-            self.store.append(SILVER, table, batch, before_publish=self.before_publish,
-                              skip_empty=self.store.exists(SILVER, table))
+    def append_staged(self, table: str) -> None:
+        raw_name, build = APPENDED[table]
+        mark = self.store.high_water_mark(SILVER, table)
+        batch = build(incremental_filter(self.raw[raw_name], mark, SYNCED))
+        self.store.append(SILVER, table, batch, before_publish=self.before_publish,
+                          skip_empty=self.store.exists(SILVER, table))
 
     def rebuilt_staging(self) -> None:
         raw = self.raw
@@ -130,7 +139,7 @@ class _Run:
 
         self._upsert("int_order_items_promos", new_lines, allocate, "order_items_id", sync_schema=False)
 
-    def facts(self) -> None:
+    def line_fact(self) -> None:
         dims = self.dims()
         mark = self.store.high_water_mark(GOLD, "fact_order_items")
         new_lines = self.store.read_since(SILVER, "int_order_items_promos", mark)
@@ -142,20 +151,23 @@ class _Run:
 
         self._upsert("fact_order_items", new_lines, resolve_lines, "order_items_id", sync_schema=True)
 
+    def event_fact(self) -> None:
+        dims = self.dims()
         mark = self.store.high_water_mark(GOLD, "fact_events")
         new_events = facts.latest_events(self.store.read_since(SILVER, "stg_events", mark))
         self._upsert("fact_events", new_events, lambda batch: facts.fact_events(batch, dims), "event_id",
                      sync_schema=True)
 
-    def marts(self) -> None:
-        fact_lines, fact_events = self.read("fact_order_items"), self.read("fact_events")
-        self.overwrite("mart_product_conversion",
-                       marts.mart_product_conversion(fact_events, fact_lines, self.read("dim_products")), load_col=None)
-        self.overwrite("mart_shipping_performance",
-                       marts.mart_shipping_performance(fact_lines, self.read("dim_shipping_service")), load_col=None)
+    def conversion_mart(self) -> None:
+        mart = marts.mart_product_conversion(self.read("fact_events"), self.read("fact_order_items"), self.read("dim_products"))
+        self.overwrite("mart_product_conversion", mart, load_col=None)
+
+    def shipping_mart(self) -> None:
+        mart = marts.mart_shipping_performance(self.read("fact_order_items"), self.read("dim_shipping_service"))
+        self.overwrite("mart_shipping_performance", mart, load_col=None)
 
     # -- histories ---------------------------------------------------------------
-    def histories(self) -> None:
+    def price_history(self) -> None:
         stored = self.read("product_price_history")
         applied = self.store.high_water_mark(SILVER, "product_price_history")
         new_rows = incremental_filter(self.raw["raw_products"], applied, SYNCED)
@@ -163,6 +175,7 @@ class _Run:
             self.overwrite("product_price_history", histories.product_price_history(new_rows, stored),
                            load_col=SYNCED)
 
+    def discount_history(self) -> None:
         stored = self.read("promo_discount_history")
         entry = self.store.version(SILVER, "promo_discount_history")
         applied = None if entry is None else entry["meta"].get("applied_through")
@@ -172,6 +185,14 @@ class _Run:
             self.overwrite("promo_discount_history", histories.promo_discount_history(new_rows, stored),
                            meta={"applied_through": through if through is not None else applied})
 
+    def derived(self) -> dict[str, Callable[[], None]]:
+        """The step of each table that is built from stored tables or extends its own history, in build order."""
+        return {
+            "int_order_items_promos": self.allocated_lines, "fact_order_items": self.line_fact, "fact_events": self.event_fact,
+            "mart_product_conversion": self.conversion_mart, "mart_shipping_performance": self.shipping_mart,
+            "product_price_history": self.price_history, "promo_discount_history": self.discount_history,
+        }
+
 
 def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore, as_of: dt.datetime,
                       before_publish: Callable[[str], None] | None = None) -> DataFrame:
@@ -182,16 +203,33 @@ def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore, as_of: dt.da
     stopping the run).
     """
     run = _Run(raw, store, as_of, before_publish)
-    run.appended_staging()
+    for table in APPENDED:
+        run.append_staged(table)
     run.rebuilt_staging()
     run.dimensions()
-    run.allocated_lines()
-    run.facts()
-    run.marts()
-    run.histories()
+    for step in run.derived().values():
+        step()
     return table_summary(store)
 
 
+def build_table(raw: dict[str, DataFrame], store: TableStore, as_of: dt.datetime, table: str) -> DataFrame:
+    """Store one table, and before it the stored tables it is built from, as a refresh does; returns its stored rows."""
+    run = _Run(raw, store, as_of, None)
+    needed = {table}
+    while inputs := {name for t in needed for name in INPUTS.get(t, [])} - needed:
+        needed |= inputs
+    rebuilt = dimensions.all_dimensions(store.spark, staging.all_staging(raw, as_of))
+    derived = run.derived()
+    for name in (t for t, _ in TABLES if t in needed):
+        if name in APPENDED:
+            run.append_staged(name)
+        elif name in derived:
+            derived[name]()
+        else:
+            run.overwrite(name, rebuilt[name], load_col=None)
+    return run.read(table)
+
+
 def table_summary(store: TableStore, tables: list[tuple[str, str]] = TABLES) -> DataFrame:
     """(table_name, layer, rows) of the stored tables, from their version entries."""
     rows = [(t, layer, store.rows(layer, t)) for t, layer in tables]
