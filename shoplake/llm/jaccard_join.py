@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
-from shoplake.llm.text_arrays import LOWER_ASCII, TextSlice, find_words, map_texts, mix, text_slices, window_hashes
+from shoplake.llm.text_arrays import LOWER_ASCII, TextSlice, find_words, map_texts, mix, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -32,8 +32,8 @@ KEYS = 64
 KEY_MINIMA = 4
 #: A region is divided by so many keys of two more minima: linked texts stay together in more than one part on average, others in fewer.
 SPLITS = 2
-#: Regions of so many texts are not divided further.
-LAST_REGION = 128
+#: A region is not divided further when so few pairs of its texts are still unconnected.
+LAST_PAIRS = 8192
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MEMBERS = np.stack([_draw.permutation(MINIMA)[:KEY_MINIMA] for _ in range(KEYS)])
@@ -97,22 +97,24 @@ def pair_distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     needed = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("needed_id")).distinct().checkpoint()
     needed = F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed
     texts = docs.select(F.col("doc_id").alias("text_id"), "text").join(needed, F.col("text_id") == F.col("needed_id"), "left_semi")
-    own = pairs.join(texts, F.col("doc_id") == F.col("text_id")).select("doc_id", "pivot", "text")
-    both = own.join(texts.withColumnRenamed("text", "pivot_text"), F.col("pivot") == F.col("text_id")).select("doc_id", "pivot", "text", "pivot_text")
+
+    def shingle(part: TextSlice) -> dict:
+        sets = shingle_sets(part.data, part.offsets)
+        return {"text_id": part.rows.column("text_id"), "shingles": pa.array([own.tobytes() for own in sets], pa.binary())}
+
+    sets = map_texts(texts, shingle, "text_id long, shingles binary")
+    own = pairs.join(sets, F.col("doc_id") == F.col("text_id")).select("doc_id", "pivot", "shingles")
+    both = own.join(sets.withColumnRenamed("shingles", "pivot_shingles"), F.col("pivot") == F.col("text_id")).select("doc_id", "pivot", "shingles", "pivot_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_pivot, pivot_set = None, None
         for batch in batches:
-            for part in text_slices(batch):
-                pivots, pivot_texts, rows = part.rows.column("pivot").to_pylist(), part.rows.column("pivot_text"), []
-                for k, own_set in enumerate(shingle_sets(part.data, part.offsets)):
-                    if pivots[k] != last_pivot:
-                        raw = np.frombuffer(pivot_texts[k].as_py().encode(), np.uint8)
-                        last_pivot, pivot_set = pivots[k], shingle_sets(raw, np.array([0, len(raw)]))[0]
-                    shared = len(np.intersect1d(own_set, pivot_set, assume_unique=True))
-                    rows.append((shared, len(own_set) + len(pivot_set) - shared))
-                shared, union = np.array(rows).T
-                yield pa.RecordBatch.from_pydict({"doc_id": part.rows.column("doc_id"), "pivot": pivots, "distance": 1 - shared / union, "near": 100 * shared >= SIMILAR_PERCENT * union})
+            shared, union = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            for k, (own_set, pivot_set) in enumerate(zip(batch.column("shingles"), batch.column("pivot_shingles"), strict=True)):
+                a, b = np.frombuffer(own_set.as_buffer(), np.uint64), np.frombuffer(pivot_set.as_buffer(), np.uint64)
+                merged = np.sort(np.concatenate([a, b]), kind="stable")  # merges the two sorted runs
+                shared[k] = np.count_nonzero(merged[1:] == merged[:-1])
+                union[k] = len(merged) - shared[k]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "pivot": batch.column("pivot"), "distance": 1 - shared / union, "near": 100 * shared >= SIMILAR_PERCENT * union})
 
     return both.mapInArrow(compare, "doc_id long, pivot long, distance double, near boolean")
 
@@ -127,6 +129,30 @@ def _split_regions(rows: DataFrame, signatures: DataFrame) -> DataFrame:
     return rows.join(own, F.col("doc_id") == F.col("signed_id")).select(F.explode(F.array(*keys)).alias("region"), "doc_id", "component")
 
 
+def _open_regions(measured: DataFrame) -> DataFrame:
+    """Regions whose texts are not all connected: the largest component (main), the pairs between components and the least distance beyond the radius."""
+    beyond = F.min(F.when(F.col("distance") > RADIUS, F.col("distance")))
+    parts = measured.groupBy(F.col("region").alias("of_region"), "component").agg(F.count("*").alias("n"), beyond.alias("nearest_outside"))
+    return parts.groupBy("of_region").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.min("nearest_outside").alias("nearest_outside"),
+        ((F.sum("n").cast("double") ** 2 - F.sum(F.col("n").cast("double") ** 2)) / 2).alias("open_pairs"),
+    ).where("open_pairs > 0")
+
+
+def _unconnected_pairs(window: DataFrame) -> DataFrame:
+    """Pairs (doc_id, pivot) of texts in one region but different components whose distances to the region's pivot allow a link.
+
+    One of a pair is always outside the region's largest component, so the texts of that component never meet each other.
+    """
+    strays = window.where("component <> main").select(
+        F.col("region").alias("of_region"), F.col("doc_id").alias("stray"), F.col("component").alias("stray_component"), F.col("distance").alias("stray_distance")
+    )
+    apart = F.coalesce(F.abs(F.col("distance") - F.col("stray_distance")), F.lit(0.0)) <= RADIUS + 1e-9
+    once = (F.col("component") == F.col("main")) | (F.col("doc_id") > F.col("stray"))
+    met = window.join(strays, (F.col("region") == F.col("of_region")) & (F.col("component") != F.col("stray_component")) & once & apart)
+    return met.select(F.greatest("doc_id", "stray").alias("doc_id"), F.least("doc_id", "stray").alias("pivot"))
+
+
 def similar_components(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """node and component of every text that has a link to a text with another shingle set.
 
@@ -152,21 +178,16 @@ def similar_components(docs: DataFrame, signatures: DataFrame) -> DataFrame:
             connected = connected_components(links)
         if members.isEmpty():
             return connected
+        # The distance of a text that was connected to its pivot before is not known.
         measured = (
             members.join(found, ["doc_id", "pivot"], "left").join(connected, F.col("doc_id") == F.col("node"), "left")
-            .select("region", "doc_id", F.coalesce(connected["component"], "doc_id").alias("component"), F.coalesce("distance", F.lit(RADIUS)).alias("distance"))
+            .select("region", "doc_id", F.coalesce(connected["component"], "doc_id").alias("component"), "distance")
         )
-        # A region is done when its texts are connected, or when none of them lies within the radius of another's distance.
-        ranges = measured.groupBy(F.col("region").alias("of_region")).agg(
-            F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.when(F.col("distance") > RADIUS, F.col("distance"))).alias("nearest_outside")
-        ).where("least <> most")
-        in_window = F.col("nearest_outside").isNull() | (F.col("distance") >= F.col("nearest_outside") - RADIUS - 1e-9)
-        window = measured.join(ranges, F.col("region") == F.col("of_region")).where(in_window).select("region", "doc_id", "component", "distance", "n").checkpoint()
-        last = window.where(F.col("n") <= LAST_REGION)
-        other = last.select(F.col("region").alias("of_region"), F.col("doc_id").alias("pivot"), F.col("component").alias("pivot_component"), F.col("distance").alias("pivot_distance"))
-        within = (F.col("region") == F.col("of_region")) & (F.col("doc_id") > F.col("pivot")) & (F.abs(F.col("distance") - F.col("pivot_distance")) <= RADIUS + 1e-9)
-        direct = last.join(other, within).where("component <> pivot_component").select("doc_id", "pivot")
-        regions, first = _split_regions(window.where(F.col("n") > LAST_REGION), signatures).checkpoint(), False
+        window = measured.join(_open_regions(measured), F.col("region") == F.col("of_region")).where(
+            F.col("distance").isNull() | F.col("nearest_outside").isNull() | (F.col("distance") >= F.col("nearest_outside") - RADIUS - 1e-9)
+        ).select("region", "doc_id", "component", "distance", "main", "open_pairs").checkpoint()
+        direct = _unconnected_pairs(window.where(F.col("open_pairs") <= LAST_PAIRS))
+        regions, first = _split_regions(window.where(F.col("open_pairs") > LAST_PAIRS), signatures).checkpoint(), False
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
