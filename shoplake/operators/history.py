@@ -104,3 +104,12 @@ def scd2_check(history: DataFrame | None, states: DataFrame, key: str, tracked:
     opening = flagged.where((F.col("_stored") == 0) & (F.col("_first") | _differs(tracked, "_prev_")))
     new_versions = _versions(opening.select(*columns, "_t"), key, "_t").drop("_t")
     return _finish(history, new_versions, key, columns)
+
+
+def version_changes(before: DataFrame, after: DataFrame, key: str, name: str) -> DataFrame:
+    """``after`` with a column saying what a run did to each version of ``before``: 'opened', 'closed' or 'untouched'."""
+    old = before.select(F.col(key).alias("_key"), F.col("valid_from").alias("_from"), F.col("valid_to").isNull().alias("_was_open"))
+    change = (F.when(F.col("_was_open").isNull(), "opened")
+              .when(F.col("_was_open") & F.col("valid_to").isNotNull(), "closed").otherwise("untouched"))
+    same_version = (F.col(key) == F.col("_key")) & (F.col("valid_from") == F.col("_from"))
+    return after.join(old, same_version, "left").select(*after.columns, change.alias(name))

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.incremental import incremental_filter, upsert
 from shoplake.plans import dimensions, facts, histories, marts, order_lines, staging
-from shoplake.schemas import SYNCED
+from shoplake.plans.bronze import BRONZE
+from shoplake.schemas import RAW_TABLES, SYNCED
 from shoplake.sources.storage import TableStore
 
 SILVER, GOLD = "silver", "gold"
@@ -212,6 +213,11 @@ def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore, as_of: dt.da
     return table_summary(store)
 
 
+def refresh_environment(store: TableStore, as_of: dt.datetime) -> DataFrame:
+    """Refresh the silver and gold layers of the store's environment from its own published bronze layer."""
+    return warehouse_refresh({t: store.read(BRONZE, t) for t in RAW_TABLES}, store, as_of)
+
+
 def build_table(raw: dict[str, DataFrame], store: TableStore, as_of: dt.datetime, table: str) -> DataFrame:
     """Store one table, and before it the stored tables it is built from, as a refresh does; returns its stored rows."""
     run = _Run(raw, store, as_of, None)
