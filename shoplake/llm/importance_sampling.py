@@ -20,6 +20,8 @@ from shoplake.llm.text_arrays import TextSlice, filter_texts, find_words, map_te
 NGRAM_BINS = 1 << 14
 #: After the bins of byte trigrams, two for word bigrams: the word differs from the one before it, or repeats it.
 DIFFERENT, REPEATED = NGRAM_BINS, NGRAM_BINS + 1
+#: Occurrences added to the found and to the expected count of every bin; what is rarer among good texts proves nothing.
+PRIOR_COUNT = 20
 
 
 def _ngrams(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,9 +78,9 @@ def fit_importance(docs: DataFrame, good_ids: DataFrame, max_good: int = 20_000)
     ratios = []
     for own in (slice(0, NGRAM_BINS), slice(NGRAM_BINS, None)):
         raw, good = counts[0, own], counts[1, own]
-        share = (raw + 0.5) / (raw + 0.5).sum()
-        # The raw shares serve as prior, so a bin that few good texts could have shown stays near a ratio of one.
-        ratios.append(np.log((good + 100 * share) / (good.sum() + 100) / share))
+        expected = good.sum() * raw / max(1, raw.sum())
+        # A bin that the good texts could hardly have shown stays near a ratio of one, so a rare string says little about its text.
+        ratios.append(np.log((good + PRIOR_COUNT) / (expected + PRIOR_COUNT)))
     return np.concatenate(ratios)
 
 

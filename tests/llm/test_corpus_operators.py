@@ -129,6 +129,16 @@ def test_quality_rules_and_resampling_reject_symbol_noise(spark):
     assert kept >= {k for k, bad in enumerate(noise) if not bad} and not kept & {k for k, bad in enumerate(noise) if bad}
 
 
+def test_resampling_keeps_clean_texts_with_rare_strings(spark):
+    draw = random.Random(8)
+    # Made-up texts: noise, labelled clean ones, and unlabelled clean ones with made-up personal data.
+    private = ["card 4111 1111 1111 1111", "from 203.0.113.77", "mail q.x_z77@example.org", "token 9fK2-xQ7w-ZZ81-pLm0"]
+    texts = [" ".join(w + "$#*%" * (k % 20 == 0) for w in words(draw, 150)) + (f" {private[k // 20 % 4]}" if k % 20 == 15 else "") for k in range(400)]
+    docs = table(spark, texts)
+    kept = {r.doc_id for r in importance_sampling.resample(docs, docs.where("doc_id % 20 between 1 and 10")).collect()}
+    assert kept == {k for k in range(400) if k % 20}
+
+
 def test_personal_data_spans_and_masks(spark):
     texts = ["mail a.b@c.example, call +1 (555) 010-9999 or (555) 010-9999", "from 10.0.0.1 and 300.1.1.1, card 4111 1111 1111 1111", "On 2024-05-01 10:20:30 we met.", None]
     found = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, texts)).collect()}
