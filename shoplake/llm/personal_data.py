@@ -29,7 +29,7 @@ FORMATS = {
 }
 DIGIT = re.compile("[0-9]")
 #: An address sign or a run of digits and separators that no letter touches.
-CANDIDATE = re.compile(r"[^\s@]{1,64}[ ]?(?:@|\(at\)|\[at\])[ ]?[^\s@]{1,255}|(?<![A-Za-z0-9.])[+(]{0,2}[0-9](?:[\x20().,:/+-]{0,3}[0-9])*+(?![A-Za-z0-9])")
+CANDIDATE = re.compile(r"[^\s@]{1,64}[ ]?(?:@|\(at\)|\[at\])[ ]?[^\s@,;]{1,255}|(?<![A-Za-z0-9.])[+(]{0,2}[0-9](?:[\x20().,:/+-]{0,3}[0-9])*+(?![A-Za-z0-9])")
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_")
 MAX_TOKENS = 20
 MIN_DIGITS = 7
@@ -206,13 +206,13 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     base = format_spans(text)
     if not ("@" in text or "at)" in text or "at]" in text or DIGIT.search(text)):
         return base, base
-    taken, added = sorted((start, end) for _, start, end in base), []
-    starts = [start for start, _ in taken]
-    reach = np.maximum.accumulate([end for _, end in taken]) if taken else np.zeros(0, int)
-    free = lambda start, end: not (k := int(np.searchsorted(starts, end))) or reach[k - 1] <= start
-    for region in CANDIDATE.finditer(text):
-        if ("@" in region[0] or "at)" in region[0] or "at]" in region[0] or sum(c.isdigit() for c in region[0]) >= MIN_DIGITS) and free(*region.span()):
-            added += [(kind, region.start() + start, region.start() + end) for kind, start, end in field.decode(region[0])]
+    added, position = [], 0
+    for start, end in [*sorted((start, end) for _, start, end in base), (len(text), len(text))]:
+        # Only the text between the spans found by format is searched, so what stands right beside one is seen on its own.
+        for region in CANDIDATE.finditer(text, position, max(position, start)):
+            if "@" in region[0] or "at)" in region[0] or "at]" in region[0] or sum(c.isdigit() for c in region[0]) >= MIN_DIGITS:
+                added += [(kind, region.start() + first, region.start() + last) for kind, first, last in field.decode(region[0])]
+        position = max(position, end)
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
