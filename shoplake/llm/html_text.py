@@ -5,7 +5,8 @@ length of its text outside links and outside elements that never hold an
 article. Summed over a sliding window of blocks, the weights surge where the
 article begins and dive to zero where it ends; the text between is kept. Page
 sections put a gap of empty blocks around themselves, so a menu or footer next
-to the article cannot bridge the dive.
+to the article cannot bridge the dive. An advert or sidebar inside the article
+is left out altogether, so it does not part the text around it.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ GAP_ELEMENTS = frozenset("nav header footer".split())
 INLINE_ELEMENTS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_ELEMENTS = frozenset(("article", "main"))
+#: Class or id of other elements that hold an article.
+CONTENT_NAMES = re.compile(r"(?:^|\s)(?:(?:article|entry|post|story|page|main|blog)[-_]?(?:content|body|text)|content|article|post|entry|story)(?:$|\s)", re.I)
 #: Elements that a later one of their kind closes, or that end with their parent.
 OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option colgroup body html head".split())
 
@@ -47,16 +50,18 @@ OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option colgroup
 def page_blocks(page: str) -> Iterator[tuple[str, int]]:
     """Text and weight of each block in page order; gaps are empty blocks."""
     page = RAW_ELEMENTS.sub(" ", page)
-    open_elements: list[tuple[str, bool, bool]] = []  # name, outside the article, a section with gaps around it
+    open_elements: list[tuple[str, bool, bool, bool]] = []  # name, outside the article, a section with gaps around it, holds an article
     pieces: list[str] = []
     outside = in_link = link_length = position = 0
-    in_content = 0
+    in_content = in_article = in_holder = 0
 
     def block() -> Iterator[tuple[str, int]]:
         nonlocal link_length
         text = SPACE.sub(" ", html.unescape("".join(pieces))).strip()
-        if text:
-            yield ("", 0) if outside else (text, max(0, len(text) - link_length))
+        if text and not outside:
+            yield text, max(0, len(text) - link_length)
+        elif text and not in_holder:
+            yield "", 0
         pieces.clear()
         link_length = 0
 
@@ -78,23 +83,27 @@ def page_blocks(page: str) -> Iterator[tuple[str, int]]:
                 continue
             names = " ".join(x for found in NAMES.findall(tag[3]) for x in found if x) if tag[3] else ""
             content = name in CONTENT_ELEMENTS
-            outer = name in OUTER_ELEMENTS or (name == "header" and not in_content) or (not content and name not in ("html", "body") and bool(names and OUTER_NAMES.search(INNER_NAMES.sub("", names))))
+            named = name not in ("html", "body") and (not content or in_article)  # an article in another can be a comment
+            outer = name in OUTER_ELEMENTS or (name == "header" and not in_content) or (named and bool(names and OUTER_NAMES.search(INNER_NAMES.sub("", names))))
+            holder = not outer and not outside and (content or (name not in ("html", "body") and bool(CONTENT_NAMES.search(names))))
             if outer and name in INLINE_ELEMENTS:
                 yield from block()
-            section = content or (name in GAP_ELEMENTS and not in_content)
+            section = (content or name in GAP_ELEMENTS) and not in_content
             if section:
                 yield from [("", 0)] * WINDOW
-            open_elements.append((name, outer, section))
+            open_elements.append((name, outer, section, holder))
             outside, in_link, in_content = outside + outer, in_link + (name == "a"), in_content + content
+            in_article, in_holder = in_article + (name == "article"), in_holder + holder
         elif any(name == x[0] for x in open_elements[-64:]):
             while True:
-                ended, outer, section = open_elements[-1]
+                ended, outer, section, holder = open_elements[-1]
                 if ended != name and ended not in OPTIONAL_END and ended not in INLINE_ELEMENTS and name in INLINE_ELEMENTS:
                     break  # a stray inline end tag closes no block around it
                 if outer:
                     yield from block()
                 open_elements.pop()
                 outside, in_link, in_content = outside - outer, in_link - (ended == "a"), in_content - (ended in CONTENT_ELEMENTS)
+                in_article, in_holder = in_article - (ended == "article"), in_holder - holder
                 if section:
                     yield from [("", 0)] * WINDOW
                 if ended == name:
