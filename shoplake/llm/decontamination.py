@@ -1,18 +1,23 @@
 """Benchmark decontamination with spaced-seed hashing.
 
-A seed hashes nine consecutive words but ignores those that a fixed mask leaves
-out, so a copied passage is still hit when single words were replaced. Seeds of
+A seed hashes four words that stand at the fixed distances of a mask, so a copied
+passage is still hit when single words were replaced. Seeds of
 the corpus are joined with seeds of the benchmark; around each hit the text and
 the item are laid side by side and the best stretch of equal words decides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = 9
-MASKS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8))
+#: One of these hits every stretch of seven or more equal words in which at most every fourth word differs.
+MASKS = ((0, 1, 2, 4), (0, 3, 4, 5))
+SEED_SPAN = 5
+#: Items of fewer words count only as a whole.
+WHOLE_BELOW = 9
 BROADCAST_ROWS = 1_000_000
 
 
@@ -26,10 +31,11 @@ def _bound(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _seeds(words: Column) -> Column:
-    """For each window of SPAN words, one hash per mask."""
-    starts = lambda count: F.when(count >= SPAN, F.sequence(F.lit(0), count - SPAN)).otherwise(F.array().cast("array<int>"))
-    window = lambda all_words: lambda k: F.array(*(F.xxhash64(F.lit(n), *(F.get(all_words, k + at) for at in mask)) for n, mask in enumerate(MASKS)))
+def _seeds(words: Column, masks: Sequence[Sequence[int]]) -> Column:
+    """For each word that a mask can start at, one hash per mask."""
+    span = min(SEED_SPAN, *(mask[-1] + 1 for mask in masks))
+    starts = lambda count: F.when(count >= span, F.sequence(F.lit(0), count - span)).otherwise(F.array().cast("array<int>"))
+    window = lambda all_words: lambda k: F.array(*(F.xxhash64(F.lit(n), *(F.get(all_words, k + at) for at in mask)) for n, mask in enumerate(masks)))
     return _bound(words, lambda all_words: F.transform(starts(F.size(all_words)), window(all_words)))
 
 
@@ -44,15 +50,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, simil
     `docs` has doc_id and text, `benchmark` item_id and text. A stretch counts when
     at least `similarity` of its words are equal to the item's, and it has
     `min_words` equal words or, for shorter items, that share of the item. Each
-    pair of document and item is returned once, with its longest match. Null and
-    empty texts and items under nine words match nothing.
+    pair of document and item is returned once, with its longest match. An item
+    under nine words matches only where all its words follow each other. Null and
+    empty texts and items match nothing.
     """
-    items = benchmark.select("item_id", _words("text").alias("item_words")).where(F.size("item_words") >= SPAN).distinct()
+    items = benchmark.select("item_id", _words("text").alias("item_words")).where(F.size("item_words") > 0).distinct().checkpoint()
+    size = F.size("item_words")
+    short = sorted(row.n for row in items.where(size < SEED_SPAN).select(size.alias("n")).distinct().collect())
+    masks = [*MASKS, *(tuple(range(n)) for n in short)]  # an item shorter than a seed is a seed itself
+    own_mask = F.when(size < SEED_SPAN, F.array_position(F.lit(short) if short else F.array().cast("array<int>"), size) + len(MASKS) - 1)
     item_seeds = (
-        items.select("item_id", "item_words", F.posexplode(_seeds(F.col("item_words"))).alias("item_at", "seeds"))
-        .select("item_id", "item_at", F.explode("seeds").alias("seed")).distinct().checkpoint()
+        items.select("item_id", own_mask.alias("own_mask"), F.posexplode(_seeds(F.col("item_words"), masks)).alias("item_at", "seeds"))
+        .select("item_id", "item_at", "own_mask", F.posexplode("seeds").alias("mask", "seed"))
+        .where((F.col("own_mask").isNull() & (F.col("mask") < len(MASKS))) | ((F.col("mask") == F.col("own_mask")) & (F.col("item_at") == 0)))
+        .select("item_id", "item_at", "seed").distinct().checkpoint()
     )
-    places = docs.select("doc_id", F.posexplode(_seeds(_words("text"))).alias("doc_at", "seeds")).select("doc_id", "doc_at", F.explode("seeds").alias("seed"))
+    places = docs.select("doc_id", F.posexplode(_seeds(_words("text"), masks)).alias("doc_at", "seeds")).select("doc_id", "doc_at", F.explode("seeds").alias("seed"))
     hits = (
         places.join(_broadcast_if_small(item_seeds, item_seeds.count()), "seed")
         .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
@@ -76,7 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, simil
                 'most', if(total >= 0, greatest(s.most, s.words + int(same)), s.most),
                 'most_start', if(total >= 0 and s.words + int(same) > s.most, s.start, s.most_start)))[0])"""
     )
-    needed = F.least(F.lit(min_words), F.ceil(F.size("item_words") * similarity))
+    needed = F.when(size < WHOLE_BELOW, size).otherwise(F.least(F.lit(min_words), F.ceil(size * similarity)))
     return (
         sides.select("doc_id", "item_id", "shift", "item_words", best.alias("best")).where(F.col("best.most") >= needed)
         .groupBy("doc_id", "item_id")
