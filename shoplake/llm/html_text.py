@@ -11,6 +11,7 @@ is left out altogether, so it does not part the text around it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 import html
 import re
@@ -45,12 +46,24 @@ CONTENT_ELEMENTS = frozenset(("article", "main"))
 CONTENT_NAMES = re.compile(r"(?:^|\s)(?:(?:article|entry|post|story|page|main|blog)[-_]?(?:content|body|text)|content|article|post|entry|story)(?:$|\s)", re.I)
 #: Elements that a later one of their kind closes, or that end with their parent.
 OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option colgroup body html head".split())
+_CELLS, _ROWS = frozenset(("td", "th")), frozenset(("tr", "td", "th"))
+_SECTIONS = _ROWS | {"thead", "tbody", "tfoot", "colgroup"}
+#: Open elements that the start of another one ends.
+ENDED_BY = {
+    **dict.fromkeys(
+        "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(), frozenset("p")
+    ),
+    "li": frozenset(("li", "p")), "dt": frozenset(("dt", "dd", "p")), "dd": frozenset(("dt", "dd", "p")), "option": frozenset(("option",)),
+    "td": _CELLS | {"p"}, "th": _CELLS | {"p"}, "tr": _ROWS | {"p"}, "thead": _SECTIONS | {"p"}, "tbody": _SECTIONS | {"p"}, "tfoot": _SECTIONS | {"p"},
+}
 
 
 def page_blocks(page: str) -> Iterator[tuple[str, int]]:
     """Text and weight of each block in page order; gaps are empty blocks."""
     page = RAW_ELEMENTS.sub(" ", page)
     open_elements: list[tuple[str, bool, bool, bool]] = []  # name, outside the article, a section with gaps around it, holds an article
+    opened: Counter[str] = Counter()  # how many of each name are open
+    open_blocks: list[int] = []  # places of those that are not inline
     pieces: list[str] = []
     outside = in_link = link_length = position = 0
     in_content = in_article = in_holder = 0
@@ -65,6 +78,20 @@ def page_blocks(page: str) -> Iterator[tuple[str, int]]:
         pieces.clear()
         link_length = 0
 
+    def end_last() -> Iterator[tuple[str, int]]:
+        nonlocal outside, in_link, in_content, in_article, in_holder
+        name, outer, section, holder = open_elements[-1]
+        if outer:
+            yield from block()
+        open_elements.pop()
+        opened[name] -= 1
+        if name not in INLINE_ELEMENTS:
+            open_blocks.pop()
+        outside, in_link, in_content = outside - outer, in_link - (name == "a"), in_content - (name in CONTENT_ELEMENTS)
+        in_article, in_holder = in_article - (name == "article"), in_holder - holder
+        if section:
+            yield from [("", 0)] * WINDOW
+
     for tag in TAG.finditer(page):
         if tag.start() > position:
             piece = page[position : tag.start()]
@@ -76,6 +103,10 @@ def page_blocks(page: str) -> Iterator[tuple[str, int]]:
         closing, name = tag[1] == "/", tag[2].lower()
         if name not in INLINE_ELEMENTS:
             yield from block()
+        if not closing:
+            while open_blocks and open_elements[open_blocks[-1]][0] in ENDED_BY.get(name, ()):
+                for _ in range(len(open_elements) - open_blocks[-1]):
+                    yield from end_last()
         if name in VOID_ELEMENTS:
             continue
         if not closing:
@@ -91,21 +122,18 @@ def page_blocks(page: str) -> Iterator[tuple[str, int]]:
             section = (content or name in GAP_ELEMENTS) and not in_content
             if section:
                 yield from [("", 0)] * WINDOW
+            opened[name] += 1
+            if name not in INLINE_ELEMENTS:
+                open_blocks.append(len(open_elements))
             open_elements.append((name, outer, section, holder))
             outside, in_link, in_content = outside + outer, in_link + (name == "a"), in_content + content
             in_article, in_holder = in_article + (name == "article"), in_holder + holder
-        elif any(name == x[0] for x in open_elements[-64:]):
+        elif opened[name]:
             while True:
-                ended, outer, section, holder = open_elements[-1]
+                ended = open_elements[-1][0]
                 if ended != name and ended not in OPTIONAL_END and ended not in INLINE_ELEMENTS and name in INLINE_ELEMENTS:
                     break  # a stray inline end tag closes no block around it
-                if outer:
-                    yield from block()
-                open_elements.pop()
-                outside, in_link, in_content = outside - outer, in_link - (ended == "a"), in_content - (ended in CONTENT_ELEMENTS)
-                in_article, in_holder = in_article - (ended == "article"), in_holder - holder
-                if section:
-                    yield from [("", 0)] * WINDOW
+                yield from end_last()
                 if ended == name:
                     break
     pieces.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[position:]))

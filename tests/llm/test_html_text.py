@@ -1,4 +1,4 @@
-"""Main text of pages whose article has other parts inside it."""
+"""Main text of pages with other parts inside the article, and of pages that leave out end tags."""
 
 from __future__ import annotations
 
@@ -22,3 +22,15 @@ ASIDE = "<aside><h3>More</h3><p>One</p><p>Two</p><p>Three</p></aside>"
 )
 def test_parts_inside_an_article_do_not_divide_it(page, text):
     assert extract_main_text(page) == text
+
+
+@pytest.mark.parametrize("tag", ["nav", "aside", "footer"])
+def test_lists_without_end_tags_end_with_their_section(tag):
+    items = "<li><a href='/'>Item</a>" * 200
+    assert extract_main_text(f"<{tag}><ul>{items}</ul></{tag}><p>The text") == "The text"
+    assert extract_main_text(f"<{tag}>{'<b>' * 200}</{tag}><p>The text") == "The text"
+
+
+def test_the_next_paragraph_ends_one_that_is_left_out():
+    assert extract_main_text("<article><p class='share'>Share this<p>The text<div>goes on</div></article>") == "The text\ngoes on"
+    assert extract_main_text("<table><tr><td class='menu'>Menu<td><p>The text<tr><td>goes on</table>") == "The text\ngoes on"
