@@ -116,12 +116,14 @@ def train_language_tagger(docs: DataFrame, per_language: int = 128, excerpt: int
     """Train on at most `per_language` texts of each language, `excerpt` characters of each.
 
     `docs` has doc_id, text and lang. The sample holds one document per language
-    and hash bucket. Rows without text or language are not learned from. None if nothing is left.
+    and hash bucket, of any length; the excerpt begins at a place picked by a hash of
+    doc_id. Rows without a letter or language are not learned from. None if nothing is left.
     """
+    begin = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.lit(1), F.length("text") - excerpt + 1)).cast("int") + 1
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(per_language))
     sample = (
-        docs.where("lang is not null and text is not null and length(text) >= 40")
-        .select("lang", bucket.alias("bucket"), "doc_id", F.substring("text", 1, excerpt).alias("text"))
+        docs.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
+        .select("lang", bucket.alias("bucket"), "doc_id", F.substring("text", begin, F.lit(excerpt)).alias("text"))
         .groupBy("lang", "bucket").agg(F.min_by("text", F.struct(F.xxhash64("doc_id", F.lit(1)), "text")).alias("text"))
         .select("lang", "text").orderBy("lang", "text").collect()
     )
