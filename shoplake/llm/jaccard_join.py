@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 RADIUS = 1 - SIMILAR_PERCENT / 100
 
-#: Two linked texts agree on each minimum with a chance of 75 %, and on all four of a region key with 32 %: they miss all keys with a chance below 1e-9.
+#: Two linked texts agree on each minimum with a chance of 75 %, and on all four of a region key with 32 %: they miss all keys with a chance below 1e-9. Where large regions are divided, more links are missed.
 MINIMA = 128
 KEYS = 64
 KEY_MINIMA = 4
