@@ -3,8 +3,10 @@
 Each source's documents form blocks. Block number i of a source with weight w
 is released at time i / w and due at (i + 1) / w; at every step the released
 block that is due first goes next. No source is then ever a whole block ahead of
-or behind its share. The schedule repeats after one cycle, so only a cycle is
-computed and every block finds its place from its number.
+or behind its share of the cycle. The schedule repeats after one cycle, so only a
+cycle is computed and every block finds its place from its number. Shares are
+whole blocks of a cycle, so they only approximate the weights, and all sources
+after the MAX_STREAMS largest have one share together.
 """
 
 from __future__ import annotations
