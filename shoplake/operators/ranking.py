@@ -19,10 +19,11 @@ _PLACE = "_rank_place"
 _PARTITION = "_rank_partition"
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name``: positions 1..n in ``order``, without gaps.
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str, kind: str = "int") -> DataFrame:
+    """Add ``name``: positions 1..n in ``order``, without gaps, as type ``kind``.
 
     ``order`` must be a total order for a deterministic result (add a tiebreak).
+    Tables of over two billion rows need ``kind`` "long".
     The sorted rows are written to the session's checkpoint folder.
     """
     # monotonically_increasing_id is (partition << 33) + position in partition.
@@ -34,7 +35,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     position = F.col(_PLACE) - F.shiftleft(partition, 33)
     return (
         placed.join(F.broadcast(offsets), partition == F.col(_PARTITION))
-        .withColumn(name, (F.col("_offset") + position + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + position + 1).cast(kind))
         .drop(_PLACE, _PARTITION, "_offset")
     )
 
