@@ -1,6 +1,6 @@
 """Ready-to-run corpus jobs: each takes (spark, data_dir) and returns one DataFrame.
 
-`data_dir` holds documents, labels, benchmark and pages as <table>.parquet.
+`data_dir` holds documents, labels, benchmark, pages and embeddings as <table>.parquet.
 Intermediate tables go to the folder in spark.checkpoint.dir.
 """
 
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, html_text, importance_sampling, jaccard_join, language, mixing, personal_data, quality_rules, repeated_passages, toxicity
+from shoplake.llm import decontamination, hard_negatives, html_text, importance_sampling, jaccard_join, language, mixing, personal_data, quality_rules, repeated_passages, sharding, toxicity, whitening
+from shoplake.llm.storage import stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,24 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest principal components, scaled to variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8, scale=1024, offset=100_000)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards with equal numbers of documents that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = stored(read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text, F.octet_length(text)).alias("link")
+    ))
+    sharded = sharding.balanced_shards(docs.drop("link"), docs.select("doc_id", "link"), shards=8)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred; every seventh has a label changed on purpose, so that near rows differ in label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
