@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, checks, dimensions, facts, marts, order_lines, staging
+from shoplake.plans import analytics, checks, dimensions, facts, histories, marts, order_analysis, order_lines, staging
 from shoplake.lazy import LazyTables
 from shoplake.plans.refresh import build_table
 from shoplake.sources.raw import load_raw_tables
@@ -210,6 +210,26 @@ def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.top_products_by_revenue(mart_product_conversion(spark, raw_dir))
 
 
+def order_items_price_at_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines with their product's list price when the order was placed and now."""
+    wh = _wh(spark, raw_dir)
+    lines = order_lines.latest_lines(wh.stg["stg_order_items"])
+    return order_analysis.order_items_price_at_order(lines, wh.headers, histories.product_price_history(wh.raw["raw_products"]))
+
+
+def mart_promo_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stored(spark, raw_dir, "mart_promo_performance")
+
+
+def mart_web_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stored(spark, raw_dir, "mart_web_sessions")
+
+
+def user_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeat orders by month of first order, from the stored order line fact."""
+    return order_analysis.user_cohort_retention(fact_order_items(spark, raw_dir))
+
+
 def allocation_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     return order_lines.allocation_drift(_wh(spark, raw_dir).allocated)
 
@@ -225,7 +245,7 @@ def carrier_delivery_hours_quantiles(spark: SparkSession, raw_dir: str) -> DataF
 
 
 def product_cart_users_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.product_cart_users_approx(_wh(spark, raw_dir).fact_events)
+    return analytics.product_cart_users_approx(fact_events(spark, raw_dir))
 
 
 # -- checks ----------------------------------------------------------------------
@@ -302,6 +322,11 @@ def load_high_water_marks(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marks(_refreshed(spark, raw_dir, "high-water-marks")[1])
 
 
+def check_failing_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw rows behind every failed row check."""
+    return checks.failing_rows(load_raw_tables(spark, raw_dir))
+
+
 def check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every declared check over the raw tables and the tables a first run stores."""
     from shoplake.plans.refresh import stored_tables
@@ -324,9 +349,8 @@ def check_suite_run(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def orders_by_calendar_week(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Orders, units and revenue per calendar week."""
-    warehouse = _wh(spark, raw_dir)
-    return marts.orders_by_calendar_week(warehouse.fact_order_items, warehouse.dims["dim_date"])
+    """Orders, units and revenue per calendar week, from the stored order line fact."""
+    return marts.orders_by_calendar_week(fact_order_items(spark, raw_dir), dim_date(spark, raw_dir))
 
 
 def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -36,16 +36,15 @@ def carrier_delivery_hours_quantiles(order_state: DataFrame, accuracy: int = 10_
     ).select("carrier_code", "orders", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
 
 
-def product_cart_users_approx(fact_events_df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct cart users per product with a HyperLogLog++ sketch.
+def product_cart_users_approx(fact_events_df: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Approximate distinct cart users per product with one HyperLogLog sketch each.
 
     Same rows as the funnel's exact count (resolved product, type exactly
-    'add_to_cart'). Each sketch has a fixed size (16,384 six-bit registers,
-    about 13 KB, at the default), so memory per product does not grow with
-    its users, there is no per-user state and no distinct shuffle. Measured on
-    the shop's event tables the worst product missed by under 6%; a 2% setting
-    reached 8% and a 3% setting missed 10% on over 1% of products.
+    'add_to_cart'). A sketch lists the users of a small group, which makes its count
+    exact, and turns into 2^``log_registers`` registers (a few KB, standard error
+    1.6 % at the default) only when it fills up. So the many products with few users
+    cost little, and one with a third of all events no more than the others.
     """
     carts = fact_events_df.where(F.col("product_sk").isNotNull() & (F.col("event_type") == "add_to_cart"))
     return carts.groupBy("product_sk").agg(
-        F.approx_count_distinct("user_sk", relative_sd).cast("bigint").alias("add_to_cart_users_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_sk", log_registers)).alias("add_to_cart_users_approx"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import surrogate_key
 from shoplake.plans.staging import instant
-from shoplake.schemas import RAW_TABLES, SYNCED
+from shoplake.schemas import RAW_KEYS, RAW_TABLES, SYNCED
 
 # Declared column checks per table: not_null, unique, no_empty_strings,
 # positive_values (fails below zero only), accepted_values (column, values)
@@ -246,6 +246,27 @@ def _orphan_rows_sql(child: str, col: str, parent: str, field: str) -> str:
             f"ON ch.{_i(col)} = pa.parent_key WHERE ch.{_i(col)} IS NOT NULL")
 
 
+def failing_rows(raw: dict[str, DataFrame]) -> DataFrame:
+    """The raw rows behind the failed row checks: one row per failing row, column and check.
+
+    One scan per table lists the checks that each row fails. Exact copies of a row
+    share its key and load time and give one output row with their number in
+    ``copies``, so the copies of a table, column and check add up to what its report counts.
+    """
+    found = []
+    for table in RAW_TABLES:
+        declared = DECLARED_CHECKS[table]
+        rules = [(check, col, sql.format(c=_i(col))) for check, sql in _VIOLATION_SQL.items() for col in declared.get(check, [])]
+        rules += [("accepted_values", col, f"{_i(col)} NOT IN ({', '.join(map(_lit, values))})") for col, values in declared.get("accepted_values", [])]
+        failed = [F.when(F.expr(violation), F.struct(F.lit(col).alias("column_name"), F.lit(check).alias("check_name"))) for check, col, violation in rules]
+        row_id = RAW_KEYS[table][0]
+        product = F.col("product_id") if len(RAW_KEYS[table]) > 1 else F.lit(None).cast("string")
+        rows = raw[table].select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(*failed))).alias("failed"),
+                                 F.col(row_id).alias("row_id"), product.alias("line_product_id"), F.col(SYNCED).alias("synced_at"))
+        found.append(rows.groupBy("table_name", "failed.column_name", "failed.check_name", "row_id", "line_product_id", "synced_at").agg(F.count("*").alias("copies")))
+    return _union(found)
+
+
 _LINE_AMOUNTS_SQL = (
     "SELECT order_items_id FROM {int_order_items_promos} WHERE shipping_cost_order < 0 OR shipping_cost_unit < 0 "
     "OR shipping_cost_line < 0 OR promo_amount_order < 0 OR promo_amount_unit < 0 OR promo_amount_line < 0"
