@@ -9,13 +9,12 @@ insert new keys and never delete.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.operators.dedup import latest_per_key
-
 
 def high_water_mark(df: DataFrame | None, col: str = "date_load") -> int | None:
     """Greatest value of ``col`` in epoch microseconds; None for a missing or empty table."""
@@ -63,6 +62,13 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], sync
     return kept.unionByName(schema_sync(batch, target.schema))
 
 
-def latest_batch(batch: DataFrame, keys: Sequence[str], order_col: str = "date_load") -> DataFrame:
-    """Reduce a batch to its latest row per key before an upsert."""
-    return latest_per_key(batch, keys, order_col)
+
+def outdated_rows(stored: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``current`` whose stored row differs from them in some column; NULL equals NULL.
+
+    Keys that only one side has are left out. Both sides have the same columns.
+    """
+    keys = list(keys)
+    old = stored.select(*(F.col(k).alias(f"_key_{k}") for k in keys), F.struct(*current.columns).alias("_stored"))
+    same_key = reduce(lambda a, b: a & b, (F.col(k) == F.col(f"_key_{k}") for k in keys))
+    return current.join(old, same_key).where(~F.struct(*current.columns).eqNullSafe(F.col("_stored"))).select(*current.columns)

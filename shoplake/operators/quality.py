@@ -97,37 +97,3 @@ def check_temporal_coherence(stg_orders_df: DataFrame) -> DataFrame:
     return stg_orders_df.where(F.coalesce(early, F.lit(False))).select(
         "order_id", "order_created_at", "estimated_delivery_at", "delivered_at", "status")
 
-
-# -- fused counting ----------------------------------------------------------
-
-ROW_CHECKS = {
-    "not_null": not_null_violation,
-    "no_empty_strings": empty_string_violation,
-    "positive_values": negative_violation,
-}
-
-
-def count_row_failures(df: DataFrame, table: str, checks: Iterable[tuple[str, str]]) -> DataFrame:
-    """Failures of row-level checks ``(check_name, column)`` on one table, in one scan.
-
-    Returns (table_name, column_name, check_name, failures), one row per check,
-    zero counts included.
-    """
-    checks = list(checks)
-    if not checks:
-        raise ValueError("no checks")
-    aggs = [F.count_if(ROW_CHECKS[name](col)).alias(f"c{i}") for i, (name, col) in enumerate(checks)]
-    counts = df.agg(*aggs)
-    labels = F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.lit(name).alias("check_name"), F.col(f"c{i}").alias("failures"))
-        for i, (name, col) in enumerate(checks)
-    ])
-    return counts.select(F.inline(labels)).select(
-        F.lit(table).alias("table_name"), "column_name", "check_name", F.col("failures").cast("bigint").alias("failures"))
-
-
-def count_rows(df: DataFrame, table: str, column: str | None, check: str) -> DataFrame:
-    """Row count of a check's result as a one-row report."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(column).cast("string").alias("column_name"),
-        F.lit(check).alias("check_name"), "failures")

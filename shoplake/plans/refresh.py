@@ -27,8 +27,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.incremental import incremental_filter, upsert
-from shoplake.plans import dimensions, facts, histories, marts, order_lines, staging
+from shoplake.operators.incremental import incremental_filter
+from shoplake.plans import dimensions, facts, histories, marts, order_analysis, order_lines, staging
 from shoplake.plans.bronze import BRONZE
 from shoplake.schemas import RAW_TABLES, SYNCED
 from shoplake.sources.storage import TableStore
@@ -54,7 +54,9 @@ TABLES: list[tuple[str, str]] = [
     ("mart_product_conversion", GOLD), ("mart_shipping_performance", GOLD),
     ("product_price_history", SILVER), ("promo_discount_history", SILVER),
 ]
-LAYER = dict(TABLES)
+# Marts that a refresh leaves out; ``build_table`` builds them on demand.
+ON_DEMAND: list[tuple[str, str]] = [("mart_promo_performance", GOLD), ("mart_web_sessions", GOLD)]
+LAYER = dict(TABLES + ON_DEMAND)
 # The stored tables that a table is built from; all others are built from the raw tables alone.
 INPUTS = {
     "int_order_items_promos": ["stg_orders", "stg_order_items", "dim_promos"],
@@ -63,6 +65,8 @@ INPUTS = {
     "fact_events": ["stg_events", "dim_users", "dim_products", "dim_event_type"],
     "mart_product_conversion": ["fact_events", "fact_order_items", "dim_products"],
     "mart_shipping_performance": ["fact_order_items", "dim_shipping_service"],
+    "mart_promo_performance": ["fact_order_items", "dim_promos", "promo_discount_history"],
+    "mart_web_sessions": ["fact_events", "fact_order_items"],
 }
 INCREMENTAL_TABLES = [
     ("stg_events", SILVER), ("stg_orders", SILVER), ("stg_order_items", SILVER),
@@ -119,12 +123,10 @@ class _Run:
     # -- upserted tables ---------------------------------------------------------
     def _upsert(self, table: str, batch_source: DataFrame, make_batch: Callable[[DataFrame], DataFrame],
                 key: str, sync_schema: bool) -> None:
-        """Merge a batch by key, rewriting only the load days that hold a batch key or a batch row."""
+        """Add a batch by key; stored rows are not rewritten until several batches are folded in together."""
         if self.store.exists(LAYER[table], table) and batch_source.isEmpty():
             return
-        self.store.merge(LAYER[table], table, make_batch(batch_source), [key],
-                         lambda stored, batch: upsert(stored, batch, [key], sync_schema=sync_schema),
-                         before_publish=self.before_publish)
+        self.store.upsert(LAYER[table], table, make_batch(batch_source), [key], sync_schema=sync_schema, before_publish=self.before_publish)
 
     def allocated_lines(self) -> None:
         mark = self.store.high_water_mark(SILVER, "int_order_items_promos")
@@ -167,24 +169,30 @@ class _Run:
         mart = marts.mart_shipping_performance(self.read("fact_order_items"), self.read("dim_shipping_service"))
         self.overwrite("mart_shipping_performance", mart, load_col=None)
 
+    def promo_mart(self) -> None:
+        mart = order_analysis.mart_promo_performance(self.read("fact_order_items"), self.read("dim_promos"), self.read("promo_discount_history"))
+        self.overwrite("mart_promo_performance", mart, load_col=None)
+
+    def session_mart(self) -> None:
+        mart = order_analysis.mart_web_sessions(self.read("fact_events"), self.read("fact_order_items"))
+        self.overwrite("mart_web_sessions", mart, load_col=None)
+
     # -- histories ---------------------------------------------------------------
     def price_history(self) -> None:
-        stored = self.read("product_price_history")
         applied = self.store.high_water_mark(SILVER, "product_price_history")
         new_rows = incremental_filter(self.raw["raw_products"], applied, SYNCED)
-        if stored is None or not new_rows.isEmpty():
-            self.overwrite("product_price_history", histories.product_price_history(new_rows, stored),
-                           load_col=SYNCED)
+        if applied is None or not new_rows.isEmpty():
+            self.store.extend_history(SILVER, "product_price_history", lambda opened: histories.product_price_history(new_rows, opened),
+                                      SYNCED, before_publish=self.before_publish)
 
     def discount_history(self) -> None:
-        stored = self.read("promo_discount_history")
         entry = self.store.version(SILVER, "promo_discount_history")
         applied = None if entry is None else entry["meta"].get("applied_through")
         new_rows = incremental_filter(self.raw["raw_promos"], applied, SYNCED)
         through = new_rows.agg(F.max(F.unix_micros(F.col(SYNCED)))).first()[0]
-        if stored is None or through is not None:
-            self.overwrite("promo_discount_history", histories.promo_discount_history(new_rows, stored),
-                           meta={"applied_through": through if through is not None else applied})
+        if entry is None or through is not None:
+            self.store.extend_history(SILVER, "promo_discount_history", lambda opened: histories.promo_discount_history(new_rows, opened),
+                                      "date_load", {"applied_through": through if through is not None else applied}, self.before_publish)
 
     def derived(self) -> dict[str, Callable[[], None]]:
         """The step of each table that is built from stored tables or extends its own history, in build order."""
@@ -192,6 +200,7 @@ class _Run:
             "int_order_items_promos": self.allocated_lines, "fact_order_items": self.line_fact, "fact_events": self.event_fact,
             "mart_product_conversion": self.conversion_mart, "mart_shipping_performance": self.shipping_mart,
             "product_price_history": self.price_history, "promo_discount_history": self.discount_history,
+            "mart_promo_performance": self.promo_mart, "mart_web_sessions": self.session_mart,
         }
 
 
@@ -208,8 +217,9 @@ def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore, as_of: dt.da
         run.append_staged(table)
     run.rebuilt_staging()
     run.dimensions()
-    for step in run.derived().values():
-        step()
+    derived = run.derived()
+    for table in (t for t, _ in TABLES if t in derived):
+        derived[table]()
     return table_summary(store)
 
 
@@ -226,7 +236,7 @@ def build_table(raw: dict[str, DataFrame], store: TableStore, as_of: dt.datetime
         needed |= inputs
     rebuilt = dimensions.all_dimensions(store.spark, staging.all_staging(raw, as_of))
     derived = run.derived()
-    for name in (t for t, _ in TABLES if t in needed):
+    for name in (t for t, _ in TABLES + ON_DEMAND if t in needed):
         if name in APPENDED:
             run.append_staged(name)
         elif name in derived:

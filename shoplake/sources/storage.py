@@ -7,7 +7,8 @@ in a fresh data folder and only then publishes a small version entry in
 - a reader never sees a partly written table: an interrupted write leaves an
   unpublished folder that no version names;
 - an upsert may read the current version while it writes the next one;
-- an append publishes the old folders plus the new one, without rewriting rows.
+- an append publishes the old folders plus the new one, without rewriting rows;
+- an upsert does the same, and readers take each key from the newest folder.
 
 Row counts and load-time high-water marks (epoch microseconds) are gathered while the rows are
 written (``DataFrame.observe``) and kept in the version entry, so the next
@@ -27,8 +28,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from shoplake.operators.incremental import schema_sync, upsert
+
 VERSIONS = "_versions"
 PERIOD = "_load_month"
+#: Upserted parts are folded into one when they hold more than this share of the first part's rows, or number more than FOLD_PARTS.
+FOLD_SHARE = 0.25
+FOLD_PARTS = 8
 
 
 def work_root(spark: SparkSession) -> str:
@@ -149,8 +155,22 @@ class TableStore:
         entry = self.version(layer, table, number)
         if entry is None:
             return None
+        if entry.get("keys"):
+            return self._read_upserted(layer, table, entry, entry["parts"])
         return self._read_paths(entry, self._paths(layer, table, entry, periods))
 
+    def _read_upserted(self, layer: str, table: str, entry: dict, parts: list[dict]) -> DataFrame:
+        """Rows of ``parts``, oldest first, without those whose key a later part holds again."""
+        keys, loc = entry["keys"], self.location(layer, table)
+        frames = [self._read_paths(entry, [f"{loc}/{part['path']}"]) for part in parts]
+        if not frames:
+            return self._read_paths(entry, [])
+        rows, newer = frames[-1], frames[-1].select(*keys)
+        for frame in reversed(frames[:-1]):
+            rows = rows.unionByName(frame.join(newer, keys, "left_anti").select(*frame.columns))
+            newer = newer.unionByName(frame.select(*keys))
+        return rows
+
     def _paths(self, layer: str, table: str, entry: dict, periods: set[str] | None = None) -> list[str]:
         loc = self.location(layer, table)
         paths = []
@@ -179,6 +199,10 @@ class TableStore:
             return None
         if mark is None:
             return self.read(layer, table)
+        newer = F.col(load_col) > F.timestamp_micros(F.lit(mark))
+        if entry.get("keys"):
+            parts = [p for p in entry["parts"] if p["max_load"] is not None and p["max_load"] > mark]
+            return self._read_upserted(layer, table, entry, parts).where(newer)
         loc = self.location(layer, table)
         paths = []
         for part in entry["parts"]:
@@ -187,11 +211,16 @@ class TableStore:
                           if m is not None and m > mark and part["periods"].get(d, 0) > 0]
             elif part.get("max_load") is not None and part["max_load"] > mark:
                 paths.append(f"{loc}/{part['path']}")
-        return self._read_paths(entry, paths).where(F.col(load_col) > F.timestamp_micros(F.lit(mark)))
+        return self._read_paths(entry, paths).where(newer)
 
     def rows(self, layer: str, table: str) -> int | None:
+        """Rows of the newest version: from its entry, or counted by key while upserted parts are not folded in."""
         entry = self.version(layer, table)
-        return None if entry is None else sum(_part_rows(p) for p in entry["parts"])
+        if entry is None:
+            return None
+        if entry.get("keys") and len(entry["parts"]) > 1:
+            return self.read(layer, table).count()
+        return sum(_part_rows(p) for p in entry["parts"])
 
     def high_water_mark(self, layer: str, table: str) -> int | None:
         """Greatest load time stored in the table, in epoch microseconds; None when missing or empty."""
@@ -215,7 +244,7 @@ class TableStore:
         return {"path": folder, "rows": int(got.get("rows", 0) or 0), "max_load": None if max_load is None else int(max_load)}
 
     def _publish(self, layer: str, table: str, parts: list[dict], schema: StructType, meta: dict | None,
-                 before_publish: Callable[[str], None] | None) -> dict:
+                 before_publish: Callable[[str], None] | None, keys: list[str] | None = None) -> dict:
         previous = self.version(layer, table)
         number = 1 if previous is None else previous["version"] + 1
         entry = {
@@ -224,6 +253,7 @@ class TableStore:
             "schema": schema.json(),
             "parts": parts,
             "meta": meta or {},
+            "keys": keys or [],
         }
         if before_publish is not None:
             before_publish(table)
@@ -251,7 +281,59 @@ class TableStore:
         parts = ([] if previous is None else previous["parts"]) + [part]
         return self._publish(layer, table, parts, df.schema, meta, before_publish)
 
-    # -- keyed merges over load-month partitions ------------------------------
+    # -- keyed upserts ---------------------------------------------------------
+    def upsert(self, layer: str, table: str, batch: DataFrame, keys: list[str], sync_schema: bool = True,
+               load_col: str | None = "date_load", before_publish: Callable[[str], None] | None = None) -> dict:
+        """Replace the stored rows of the batch's keys and add the rest, at the cost of the batch.
+
+        The batch is written as a further part; no stored file is opened. Readers
+        take each key from the newest part that holds it. Once the added parts
+        outgrow ``FOLD_SHARE`` of the first one, or number ``FOLD_PARTS``, they are
+        folded into one part, so over many batches each row is rewritten a few times
+        only. A batch whose columns differ from the stored ones rewrites the table:
+        with ``sync_schema`` it adopts the batch's columns, otherwise it keeps its own.
+        """
+        previous = self.version(layer, table)
+        if previous is not None and not sync_schema:
+            batch = schema_sync(batch, StructType.fromJson(json.loads(previous["schema"])))
+        if previous is not None and _shape(StructType.fromJson(json.loads(previous["schema"]))) != _shape(batch.schema):
+            part = self._write_part(layer, table, upsert(self.read(layer, table), batch, keys), load_col)
+            return self._publish(layer, table, [part], batch.schema, None, before_publish, keys)
+        if previous is not None and not previous.get("keys") and len(previous["parts"]) != 1:
+            raise ValueError(f"{table} was not stored by upserts or in one piece")
+        part = self._write_part(layer, table, batch, load_col)
+        parts = ([] if previous is None else previous["parts"]) + [part]
+        entry = self._publish(layer, table, parts, batch.schema, None, before_publish, keys)
+        added = sum(p["rows"] for p in parts[1:])
+        return self.fold(layer, table, load_col) if len(parts) > FOLD_PARTS or added > FOLD_SHARE * parts[0]["rows"] else entry
+
+    def fold(self, layer: str, table: str, load_col: str | None = "date_load") -> dict:
+        """Rewrite an upserted table as one part; its rows stay the same."""
+        entry = self.version(layer, table)
+        if len(entry["parts"]) < 2:
+            return entry
+        part = self._write_part(layer, table, self.read(layer, table), load_col)
+        return self._publish(layer, table, [part], StructType.fromJson(json.loads(entry["schema"])), entry["meta"], None, entry["keys"])
+
+    # -- type-2 histories --------------------------------------------------------
+    def extend_history(self, layer: str, table: str, extend: Callable[[DataFrame | None], DataFrame], load_col: str | None,
+                       meta: dict | None = None, before_publish: Callable[[str], None] | None = None) -> dict:
+        """Apply new source states to a history whose open and closed versions are stored apart.
+
+        ``extend`` gets the open versions (None on a first run) and returns them, closed
+        or not, with the new ones. The open versions are rewritten; closed ones are only
+        ever added, and the files of earlier ones are neither read nor changed.
+        """
+        previous, opened, kept = self.version(layer, table), None, []
+        if previous is not None:
+            opened = self._read_paths(previous, self._paths(layer, table, previous, {"open"}))
+            for part in previous["parts"]:
+                if part["periods"].get("closed"):
+                    kept.append({**part, "periods": {"closed": part["periods"]["closed"]}, "period_marks": {"closed": part["period_marks"]["closed"]}})
+        state = lambda: F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        return self._write_periods(layer, table, extend(opened), kept, load_col, meta, before_publish, state)
+
+    # -- keyed merges over partitions ------------------------------------------
     def merge(self, layer: str, table: str, batch: DataFrame, keys: list[str],
               combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str | None = "date_load",
               meta: dict | None = None, before_publish: Callable[[str], None] | None = None,
