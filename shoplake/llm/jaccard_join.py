@@ -1,13 +1,16 @@
 """N-gram Jaccard join: which texts share three quarters of their word shingles.
 
-Jaccard distance is a metric, and the join works on it with pivots. Texts that
-agree on a few minima of their shingles form a region around its first text, the
-pivot, and only the distance to the pivot is computed. Two texts near the pivot
-are then linked through it. A text outside can only be near those whose distance
-to the pivot differs from its own by no more than the radius, by the triangle
-inequality; that window of texts goes on, without the pivot, into smaller regions,
-until no region is left. A region of many near copies so costs one distance for
-each text and never all pairs.
+The join is exact and compares few pairs:
+
+1. Texts with equal shingle sets are joined first; one of each takes part further.
+2. Two linked texts share one of the rarest quarter of either's shingles, whatever
+   order of rarity is used. Texts with such a shingle in common form a region; no link
+   leaves all regions. Boilerplate is frequent, so it seldom makes one.
+3. The few texts of a small region are compared directly.
+4. Large regions that overlap, as those of many near copies do, form a crowd. Jaccard
+   distance is a metric, so pivots divide a crowd too large for one task into Voronoi
+   cells, and the triangle inequality tells which texts near a boundary to copy into a
+   further cell. Cells are divided again until each fits, and joined exactly.
 """
 
 from __future__ import annotations
@@ -16,27 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
-from shoplake.llm.text_arrays import LOWER_ASCII, TextSlice, find_words, map_texts, mix, window_hashes
+from shoplake.llm.storage import stored
+from shoplake.llm.text_arrays import LOWER_ASCII, TextSlice, find_words, map_texts, mix, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 RADIUS = 1 - SIMILAR_PERCENT / 100
 
-#: Two linked texts agree on each minimum with a chance of 75 %, and on all four of a region key with 32 %: they miss all keys with a chance below 1e-9. Where large regions are divided, more links are missed.
-MINIMA = 128
-KEYS = 64
-KEY_MINIMA = 4
-#: A region is divided by so many keys of two more minima: linked texts stay together in more than one part on average, others in fewer.
-SPLITS = 2
-#: A region is not divided further when so few pairs of its texts are still unconnected.
-LAST_PAIRS = 8192
-_draw = np.random.default_rng(7)
-_FACTORS = _draw.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MEMBERS = np.stack([_draw.permutation(MINIMA)[:KEY_MINIMA] for _ in range(KEYS)])
+#: Counters of shingles by hash, from which their order of rarity follows.
+COUNTERS = 1 << 20
+#: Texts of a region that are compared pair by pair; larger regions become crowds.
+SMALL_REGION = 24
+#: Shingles of the texts that one task joins in memory.
+CELL_SHINGLES = 1 << 20
+PIVOTS = 8
 BROADCAST_ROWS = 1_000_000
 
 
@@ -53,141 +53,209 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return sets
 
 
-def shingle_signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit fingerprint of the set (set_a, set_b) and its minima as 16-bit values."""
+def is_similar(shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    return 100 * shared >= SIMILAR_PERCENT * (sizes + other_sizes - shared)
+
+
+def set_fingerprints(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and a 128-bit fingerprint of the shingle set (set_a, set_b)."""
 
     def sign(part: TextSlice) -> dict:
         sets = shingle_sets(part.data, part.offsets)
-        minima = np.zeros((len(sets), MINIMA), np.uint64)
-        marks = np.zeros((len(sets), 2), np.uint64)
-        for k, own in enumerate(sets):
-            if len(own):
-                for start in range(0, len(own), 4096):
-                    least = (own[start : start + 4096] * _FACTORS[:, None]).min(1)
-                    minima[k] = least if start == 0 else np.minimum(minima[k], least)
-                marks[k] = own.sum(dtype=np.uint64), mix(own + np.uint64(len(own))).sum(dtype=np.uint64)
-        short = mix(minima).astype("<u2")
+        marks = np.array([(own.sum(dtype=np.uint64), mix(own + np.uint64(len(own))).sum(dtype=np.uint64)) for own in sets], np.uint64).reshape(-1, 2)
         return {
-            "doc_id": part.rows.column("doc_id"), "n_shingles": np.array([len(own) for own in sets], np.int64), "set_a": marks[:, 0].view(np.int64), "set_b": marks[:, 1].view(np.int64),
-            "minima": pa.array([row.tobytes() for row in short], pa.binary()),
+            "doc_id": part.rows.column("doc_id"), "n_shingles": np.array([len(own) for own in sets], np.int64),
+            "set_a": np.ascontiguousarray(marks[:, 0]).view(np.int64), "set_b": np.ascontiguousarray(marks[:, 1]).view(np.int64),
         }
 
-    return map_texts(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, set_a long, set_b long, minima binary")
+    return map_texts(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
-def region_keys(signatures: DataFrame) -> DataFrame:
-    """region and doc_id: one row for each of a text's KEYS region keys."""
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
+    """Frequency class of each counter: the logarithm of how often its shingles occur, 0 where that is near the average or below."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                rows = batch.slice(start, 2048)
-                minima = np.frombuffer(b"".join(rows.column("minima").to_pylist()), "<u2").reshape(-1, MINIMA).astype(np.uint64)
-                joined = np.zeros((len(minima), KEYS), np.uint64)
-                for k in range(KEY_MINIMA):
-                    joined = (joined << np.uint64(16)) | minima[:, _MEMBERS[:, k]]
-                keys = mix(mix(joined) + np.arange(KEYS, dtype=np.uint64))
-                yield pa.RecordBatch.from_pydict({"region": keys.ravel().view(np.int64), "doc_id": np.repeat(rows.column("doc_id").to_numpy(), KEYS)})
+            for part in text_slices(batch):
+                shingles = np.concatenate(shingle_sets(part.data, part.offsets))
+                counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        frequent = np.flatnonzero(counts > 4 + 4 * counts.mean())
+        yield pa.RecordBatch.from_pydict({"counter": frequent, "n": counts[frequent]})
 
-    return signatures.select("doc_id", "minima").mapInArrow(explode, "region long, doc_id long")
+    counted = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
+    classes = np.zeros(COUNTERS, np.uint64)
+    classes[counted.column("counter").to_numpy()] = np.log2(counted.column("n").to_numpy())
+    return classes
 
 
-def pair_distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Exact Jaccard distance of each pair (doc_id, pivot), with near: whether it is a link."""
-    needed = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("needed_id")).distinct().checkpoint()
-    needed = F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text").join(needed, F.col("text_id") == F.col("needed_id"), "left_semi")
+def rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """shingle and set_a: of each text as many of its rarest shingles as a linked text cannot lack altogether."""
+    sent = docs.sparkSession.sparkContext.broadcast(frequencies)
 
-    def shingle(part: TextSlice) -> dict:
-        sets = shingle_sets(part.data, part.offsets)
-        return {"text_id": part.rows.column("text_id"), "shingles": pa.array([own.tobytes() for own in sets], pa.binary())}
+    def rarest(part: TextSlice) -> dict:
+        kept, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for own in shingle_sets(part.data, part.offsets):
+            if len(own):
+                rank = (sent.value[own % np.uint64(COUNTERS)] << np.uint64(58)) | (own >> np.uint64(6))
+                kept.append(own[np.argsort(rank, kind="stable")[: len(own) - -(-SIMILAR_PERCENT * len(own) // 100) + 1]])
+                owners.append(np.full(len(kept[-1]), own.sum(dtype=np.uint64)))
+        return {"shingle": np.concatenate(kept).view(np.int64), "set_a": np.concatenate(owners).view(np.int64)}
 
-    sets = map_texts(texts, shingle, "text_id long, shingles binary")
-    own = pairs.join(sets, F.col("doc_id") == F.col("text_id")).select("doc_id", "pivot", "shingles")
-    both = own.join(sets.withColumnRenamed("shingles", "pivot_shingles"), F.col("pivot") == F.col("text_id")).select("doc_id", "pivot", "shingles", "pivot_shingles")
+    return map_texts(docs.select("text"), rarest, "shingle long, set_a long")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shared, union = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            for k, (own_set, pivot_set) in enumerate(zip(batch.column("shingles"), batch.column("pivot_shingles"), strict=True)):
-                a, b = np.frombuffer(own_set.as_buffer(), np.uint64), np.frombuffer(pivot_set.as_buffer(), np.uint64)
-                merged = np.sort(np.concatenate([a, b]), kind="stable")  # merges the two sorted runs
-                shared[k] = np.count_nonzero(merged[1:] == merged[:-1])
-                union[k] = len(merged) - shared[k]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "pivot": batch.column("pivot"), "distance": 1 - shared / union, "near": 100 * shared >= SIMILAR_PERCENT * union})
 
-    return both.mapInArrow(compare, "doc_id long, pivot long, distance double, near boolean")
+def shared_regions(shingles: DataFrame) -> DataFrame:
+    """region, set_a, the region's number of different sets (n) and the least of them (first), for regions of at least two."""
+    region = Window.partitionBy("shingle")
+    ranked = shingles.withColumn("rank", F.dense_rank().over(region.orderBy("set_a")))
+    sized = ranked.select(F.col("shingle").alias("region"), "set_a", F.max("rank").over(region).alias("n"), F.min("set_a").over(region).alias("first"))
+    return stored(sized.where("n > 1").distinct())
 
 
-def _split_regions(rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Smaller regions inside each region: SPLITS new keys, each with two more minima picked by the region's key."""
-    own = signatures.select(F.col("doc_id").alias("signed_id"), "minima")
-    keys = []
-    for k in range(SPLITS):
-        minimum = lambda nth: F.substring("minima", F.pmod(F.xxhash64("region", F.lit(nth)), F.lit(MINIMA)).cast("int") * 2 + 1, F.lit(2))
-        keys.append(F.xxhash64("region", F.lit(k), minimum(2 * k), minimum(2 * k + 1)))
-    return rows.join(own, F.col("doc_id") == F.col("signed_id")).select(F.explode(F.array(*keys)).alias("region"), "doc_id", "component")
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts whose doc_id is in the column needed_id, which has no repeats."""
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("needed_id"), "left_semi")
 
 
-def _open_regions(measured: DataFrame) -> DataFrame:
-    """Regions whose texts are not all connected: the largest component (main), the pairs between components and the least distance beyond the radius."""
-    beyond = F.min(F.when(F.col("distance") > RADIUS, F.col("distance")))
-    parts = measured.groupBy(F.col("region").alias("of_region"), "component").agg(F.count("*").alias("n"), beyond.alias("nearest_outside"))
-    return parts.groupBy("of_region").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.min("nearest_outside").alias("nearest_outside"),
-        ((F.sum("n").cast("double") ** 2 - F.sum(F.col("n").cast("double") ** 2)) / 2).alias("open_pairs"),
-    ).where("open_pairs > 0")
+def _sets_of(docs: DataFrame, ids: DataFrame, kind: type = np.uint64) -> DataFrame:
+    """text_id and shingles: the set as bytes, of whole hashes or of their last 32 bits."""
 
+    def shingle(part: TextSlice) -> dict:
+        sets = shingle_sets(part.data, part.offsets)
+        return {"text_id": part.rows.column("doc_id"), "shingles": pa.array([np.sort(own.astype(kind)).tobytes() for own in sets], pa.binary())}
 
-def _unconnected_pairs(window: DataFrame) -> DataFrame:
-    """Pairs (doc_id, pivot) of texts in one region but different components whose distances to the region's pivot allow a link.
+    return map_texts(_texts_of(docs, ids), shingle, "text_id long, shingles binary")
 
-    One of a pair is always outside the region's largest component, so the texts of that component never meet each other.
-    """
-    strays = window.where("component <> main").select(
-        F.col("region").alias("of_region"), F.col("doc_id").alias("stray"), F.col("component").alias("stray_component"), F.col("distance").alias("stray_distance")
-    )
-    apart = F.coalesce(F.abs(F.col("distance") - F.col("stray_distance")), F.lit(0.0)) <= RADIUS + 1e-9
-    once = (F.col("component") == F.col("main")) | (F.col("doc_id") > F.col("stray"))
-    met = window.join(strays, (F.col("region") == F.col("of_region")) & (F.col("component") != F.col("stray_component")) & once & apart)
-    return met.select(F.greatest("doc_id", "stray").alias("doc_id"), F.least("doc_id", "stray").alias("pivot"))
 
+def similar_pairs(pairs: DataFrame, docs: DataFrame, kind: type = np.uint64) -> DataFrame:
+    """The pairs (a, b) of texts that are similar; with 32-bit hashes some more may pass, but none is lost."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("needed_id")).distinct())
+    sets = stored(_sets_of(docs, needed, kind))
+    own = pairs.join(sets, F.col("a") == F.col("text_id")).select("a", "b", "shingles")
+    both = own.join(sets.withColumnRenamed("shingles", "others"), F.col("b") == F.col("text_id")).select("a", "b", "shingles", "others")
 
-def similar_components(docs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """node and component of every text that has a link to a text with another shingle set.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = np.zeros(batch.num_rows, bool)
+            for k, (own_set, other_set) in enumerate(zip(batch.column("shingles"), batch.column("others"), strict=True)):
+                one, other = np.frombuffer(own_set.as_buffer(), kind), np.frombuffer(other_set.as_buffer(), kind)
+                merged = np.sort(np.concatenate([one, other]), kind="stable")  # merges the two sorted runs
+                similar[k] = is_similar(np.count_nonzero(merged[1:] == merged[:-1]), len(one), len(other))
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+    return both.mapInArrow(compare, "a long, b long")
 
-    `signatures` holds one text for each set. Texts that other links already
-    connect are not compared again.
+
+def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the smallest position that links reach, from exact comparisons.
+
+    One set after another is compared with all that were not yet; once those left are
+    connected, nothing more can change.
     """
-    regions = region_keys(signatures).withColumn("component", F.col("doc_id"))
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    connected, direct, first = connected_components(links), None, True
+    tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes = np.array([len(own) for own in sets])
+    starts = np.cumsum(sizes) - sizes
+    component, left, marked = np.arange(len(sets)), np.ones(len(sets), bool), np.zeros(len(tokens) + 1, np.int64)
     while True:
-        # The first pivots are the smallest ids, which most regions of a group share; later ones differ from region to region.
-        order = F.lit(0) if first else F.xxhash64("region", "doc_id")
-        pivots = regions.groupBy(F.col("region").alias("of_region")).agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-        members = (
-            regions.join(pivots, F.col("region") == F.col("of_region"))
-            .select("region", "doc_id", "component", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.component").alias("pivot_component")).where("doc_id <> pivot").checkpoint()
-        )
-        pairs = members.where("component <> pivot_component").select("doc_id", "pivot")
-        found = pair_distances((pairs if direct is None else pairs.union(direct)).distinct().checkpoint(), docs).checkpoint()
-        near = found.where("near").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-        if not near.isEmpty():
-            links = links.union(near)
-            connected = connected_components(links)
-        if members.isEmpty():
-            return connected
-        # The distance of a text that was connected to its pivot before is not known.
-        measured = (
-            members.join(found, ["doc_id", "pivot"], "left").join(connected, F.col("doc_id") == F.col("node"), "left")
-            .select("region", "doc_id", F.coalesce(connected["component"], "doc_id").alias("component"), "distance")
-        )
-        window = measured.join(_open_regions(measured), F.col("region") == F.col("of_region")).where(
-            F.col("distance").isNull() | F.col("nearest_outside").isNull() | (F.col("distance") >= F.col("nearest_outside") - RADIUS - 1e-9)
-        ).select("region", "doc_id", "component", "distance", "main", "open_pairs").checkpoint()
-        direct = _unconnected_pairs(window.where(F.col("open_pairs") <= LAST_PAIRS))
-        regions, first = _split_regions(window.where(F.col("open_pairs") > LAST_PAIRS), signatures).checkpoint(), False
+        members = np.bincount(component[left], minlength=len(sets))
+        strays = np.flatnonzero(left & (component != members.argmax()))
+        if not len(strays):
+            return component
+        own = strays[0]
+        marked[tokens[starts[own] : starts[own] + sizes[own]]] = 1
+        near = left & is_similar(np.add.reduceat(marked[tokens], starts), sizes, sizes[own])
+        marked[:] = 0
+        joined = np.unique(component[near])
+        component[np.isin(component, joined)] = joined[0]
+        left[own] = False
+
+
+def _divide(cells: DataFrame, large: DataFrame, step: int) -> DataFrame:
+    """Divide large cells into Voronoi cells around pivots, with the texts near a boundary in each cell that may hold a partner.
+
+    If x lies in the cell of its nearest pivot p and y is within the radius of x, then
+    y is no more than two radii farther from p than from its own nearest pivot.
+    """
+    chosen = Window.partitionBy("cell").orderBy(F.xxhash64("text_id", F.lit(step)))
+    pivots = cells.join(large, "cell", "left_semi").withColumn("rank", F.row_number().over(chosen)).where(F.col("rank") <= PIVOTS)
+    pivots = pivots.groupBy(F.col("cell").alias("of_cell")).agg(F.collect_list("shingles").alias("pivots"))  # PIVOTS for each cell
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places = [], []
+            for k, (own_set, pivot_sets) in enumerate(zip(batch.column("shingles"), batch.column("pivots"), strict=True)):
+                own, distances = np.frombuffer(own_set.as_buffer(), np.uint64), []
+                for pivot in pivot_sets.values:
+                    other = np.frombuffer(pivot.as_buffer(), np.uint64)
+                    shared = len(np.intersect1d(own, other, assume_unique=True))
+                    distances.append(1 - shared / (len(own) + len(other) - shared))
+                near = np.flatnonzero(np.array(distances) <= min(distances) + 2 * RADIUS + 1e-9)
+                rows += [k] * len(near)
+                places += near.tolist()
+            yield pa.RecordBatch.from_arrays([*(batch.column(name).take(pa.array(rows, pa.int64())) for name in ("cell", "text_id", "shingles")), pa.array(places, pa.int64())], ["cell", "text_id", "shingles", "place"])
+
+    placed = cells.join(pivots, F.col("cell") == F.col("of_cell")).select("cell", "text_id", "shingles", "pivots").mapInArrow(place, "cell long, text_id long, shingles binary, place long")
+    return placed.select(F.xxhash64("cell", "place").alias("cell"), "text_id", "shingles", F.col("cell").alias("parent"))
+
+
+def _in_blocks(cells: DataFrame, parts: Column) -> DataFrame:
+    """Divide cells that pivots cannot: every two of a cell's blocks meet in a cell of their own."""
+    block = F.pmod(F.xxhash64("text_id"), parts)
+    return cells.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))).select(
+        F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "text_id", "shingles")
+
+
+def crowd_links(crowds: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect similar texts of each crowd; `crowds` has text_id and cell, the crowd's number."""
+    sets = _sets_of(docs, crowds.select(F.col("text_id").alias("needed_id")).distinct())
+    cells = stored(crowds.withColumnRenamed("text_id", "crowd_text").join(sets, F.col("crowd_text") == F.col("text_id")).select("cell", "text_id", "shingles"))
+    size, step, ready = F.sum(F.octet_length("shingles") / 8), 0, []
+    while True:
+        sizes = stored(cells.groupBy("cell").agg(size.alias("size")))
+        ready.append(cells.join(sizes.where(F.col("size") <= CELL_SHINGLES), "cell", "left_semi"))
+        large = sizes.where(F.col("size") > CELL_SHINGLES)
+        if large.isEmpty():
+            break
+        step += 1
+        divided = stored(_divide(cells, large, step))
+        # Where a part is nearly as large as the whole, pivots do not help: those cells are dealt out in blocks.
+        largest = divided.groupBy("cell", "parent").agg(size.alias("part")).groupBy("parent").agg(F.max("part").alias("part"))
+        stuck = large.join(largest, F.col("cell") == F.col("parent")).where("part > 0.7 * size").select(F.col("cell").alias("stuck_cell"), F.ceil(F.col("size") * 2 / CELL_SHINGLES).alias("parts"))
+        ready.append(_in_blocks(cells.join(stuck, F.col("cell") == F.col("stuck_cell")), F.col("parts")).select("cell", "text_id", "shingles"))
+        cells = divided.join(stuck, F.col("parent") == F.col("stuck_cell"), "left_anti").select("cell", "text_id", "shingles")
+
+    def join(table: pa.Table) -> pa.Table:
+        ids = table.column("text_id").to_numpy()
+        first = linked_sets([np.frombuffer(own.as_buffer(), np.uint64) for own in table.column("shingles")])
+        return pa.table({"a": ids, "b": ids[first]}).filter(pa.array(first != np.arange(len(ids))))
+
+    links = None
+    for part in ready:
+        found = part.groupBy("cell").applyInArrow(join, "a long, b long")
+        links = found if links is None else links.union(found)
+    return links
+
+
+def similar_components(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """node and component of every text that is linked with a text of another shingle set.
+
+    `classes` has the text that stands for each set: first_id, set_a and n_shingles.
+    """
+    regions = shared_regions(rare_shingles(docs, shingle_frequencies(docs)))
+    small = regions.where(F.col("n") <= SMALL_REGION).select("region", "set_a")
+    other = small.select(F.col("region").alias("of_region"), F.col("set_a").alias("other_a"))
+    met = small.join(other, (F.col("region") == F.col("of_region")) & (F.col("set_a") < F.col("other_a"))).select("set_a", "other_a").distinct()
+    one = classes.select(F.col("set_a").alias("a_set"), F.col("first_id").alias("a"), F.col("n_shingles").alias("a_size"))
+    two = classes.select(F.col("set_a").alias("b_set"), F.col("first_id").alias("b"), F.col("n_shingles").alias("b_size"))
+    like_sizes = 100 * F.least("a_size", "b_size") >= SIMILAR_PERCENT * F.greatest("a_size", "b_size")
+    pairs = stored(met.join(one, F.col("set_a") == F.col("a_set")).join(two, F.col("other_a") == F.col("b_set")).where(like_sizes).select("a", "b"))
+    links = similar_pairs(stored(similar_pairs(pairs, docs, np.uint32)), docs)
+
+    overlapping = connected_components(regions.where(F.col("n") > SMALL_REGION).select(F.col("set_a").alias("a"), F.col("first").alias("b")))
+    crowds = stored(overlapping.join(one, F.col("node") == F.col("a_set")).select(F.col("component").alias("cell"), F.col("a").alias("text_id")))
+    return connected_components(links.union(crowd_links(crowds, docs)))
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
@@ -199,14 +267,13 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     row is returned as often as it occurs, and one without doc_id links to nothing
     but equal texts. An empty table gives an empty result.
     """
-    signatures = shingle_signatures(docs).checkpoint()
+    signatures = stored(set_fingerprints(docs))
     filled = signatures.where("n_shingles > 0")
-    classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("minima").alias("minima"))
-    distinct_sets = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "minima").checkpoint()
-    components = similar_components(docs, distinct_sets)
+    classes = stored(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id")))
+    components = similar_components(docs, classes.where("first_id is not null"))
     # Of equal sets only the first text took part; the others share its component.
     of_set = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.col("n_shingles").alias("size"), F.coalesce("component", "first_id").alias("component")
     )
     same = (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & (F.col("n_shingles") == F.col("size"))
-    return signatures.drop("minima").join(of_set, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return signatures.join(of_set, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
