@@ -7,7 +7,7 @@ The join is exact and compares few pairs:
    order of rarity is used. Texts with such a shingle in common form a region; no link
    leaves all regions. Boilerplate is frequent, so it seldom makes one.
 3. The few texts of a small region are compared directly.
-4. Large regions that overlap, as those of many near copies do, form a crowd. Jaccard
+4. Large regions with the same first text, as many near copies have, form a crowd. Jaccard
    distance is a metric, so pivots divide a crowd too large for one task into Voronoi
    cells, and the triangle inequality tells which texts near a boundary to copy into a
    further cell. Cells are divided again until each fits, and joined exactly.
@@ -31,7 +31,7 @@ SIMILAR_PERCENT = 75
 RADIUS = 1 - SIMILAR_PERCENT / 100
 
 #: Counters of shingles by hash, from which their order of rarity follows.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 #: Texts of a region that are compared pair by pair; larger regions become crowds.
 SMALL_REGION = 24
 #: Shingles of the texts that one task joins in memory.
@@ -72,21 +72,26 @@ def set_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
-    """Frequency class of each counter: the logarithm of how often its shingles occur, 0 where that is near the average or below."""
+    """Frequency class of each counter: the logarithm of how often its shingles occur."""
+    chunk = COUNTERS // 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for part in text_slices(batch):
-                shingles = np.concatenate(shingle_sets(part.data, part.offsets))
-                counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        frequent = np.flatnonzero(counts > 4 + 4 * counts.mean())
-        yield pa.RecordBatch.from_pydict({"counter": frequent, "n": counts[frequent]})
+                places, found = np.unique(np.concatenate(shingle_sets(part.data, part.offsets)) % np.uint64(COUNTERS), return_counts=True)
+                counts[places.astype(np.int64)] += found.astype(np.uint32)
+        yield pa.RecordBatch.from_pydict({"chunk": np.arange(64), "counts": [part.tobytes() for part in np.minimum(counts, 65535).astype(np.uint16).reshape(64, chunk)]})
 
-    counted = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
-    classes = np.zeros(COUNTERS, np.uint64)
-    classes[counted.column("counter").to_numpy()] = np.log2(counted.column("n").to_numpy())
-    return classes
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(chunk)
+        for part in table.column("counts"):
+            total += np.frombuffer(part.as_buffer(), np.uint16)
+        return pa.table({"chunk": table.column("chunk")[:1], "classes": pa.array([np.log2(total + 1).astype(np.uint8).tobytes()], pa.binary())})
+
+    counted = docs.select("text").mapInArrow(count, "chunk long, counts binary").groupBy("chunk").applyInArrow(add, "chunk long, classes binary")
+    found = {row["chunk"]: row["classes"] for row in counted.collect()}  # COUNTERS bytes in all
+    return np.frombuffer(b"".join(found.get(k, bytes(chunk)) for k in range(64)), np.uint8)
 
 
 def rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -97,7 +102,7 @@ def rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         kept, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for own in shingle_sets(part.data, part.offsets):
             if len(own):
-                rank = (sent.value[own % np.uint64(COUNTERS)] << np.uint64(58)) | (own >> np.uint64(6))
+                rank = (sent.value[own % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(58)) | (own >> np.uint64(6))
                 kept.append(own[np.argsort(rank, kind="stable")[: len(own) - -(-SIMILAR_PERCENT * len(own) // 100) + 1]])
                 owners.append(np.full(len(kept[-1]), own.sum(dtype=np.uint64)))
         return {"shingle": np.concatenate(kept).view(np.int64), "set_a": np.concatenate(owners).view(np.int64)}
@@ -253,8 +258,9 @@ def similar_components(docs: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = stored(met.join(one, F.col("set_a") == F.col("a_set")).join(two, F.col("other_a") == F.col("b_set")).where(like_sizes).select("a", "b"))
     links = similar_pairs(stored(similar_pairs(pairs, docs, np.uint32)), docs)
 
-    overlapping = connected_components(regions.where(F.col("n") > SMALL_REGION).select(F.col("set_a").alias("a"), F.col("first").alias("b")))
-    crowds = stored(overlapping.join(one, F.col("node") == F.col("a_set")).select(F.col("component").alias("cell"), F.col("a").alias("text_id")))
+    # Near copies share many regions, and most of these begin with the same set: together they are one crowd.
+    crowded = regions.where(F.col("n") > SMALL_REGION).select("first", "set_a").distinct()
+    crowds = stored(crowded.join(one, F.col("set_a") == F.col("a_set")).select(F.col("first").alias("cell"), F.col("a").alias("text_id")))
     return connected_components(links.union(crowd_links(crowds, docs)))
 
 
