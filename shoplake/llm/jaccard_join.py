@@ -15,7 +15,7 @@ The join is exact and compares few pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,12 @@ RADIUS = 1 - SIMILAR_PERCENT / 100
 #: Counters of shingles by hash, from which their order of rarity follows.
 COUNTERS = 1 << 22
 #: Texts of a region that are compared pair by pair; larger regions become crowds.
-SMALL_REGION = 24
+SMALL_REGION = 8
 #: Shingles of the texts that one task joins in memory.
 CELL_SHINGLES = 1 << 20
 PIVOTS = 8
+#: Ranges of hashes whose counts bound what two sets can share.
+BUCKETS = 512
 BROADCAST_ROWS = 1_000_000
 
 
@@ -124,31 +126,43 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("needed_id"), "left_semi")
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, kind: type = np.uint64) -> DataFrame:
-    """text_id and shingles: the set as bytes, of whole hashes or of their last 32 bits."""
+def _sets_of(docs: DataFrame, ids: DataFrame, encode: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> DataFrame:
+    """text_id and shingles, the encoded set."""
 
     def shingle(part: TextSlice) -> dict:
-        sets = shingle_sets(part.data, part.offsets)
-        return {"text_id": part.rows.column("doc_id"), "shingles": pa.array([np.sort(own.astype(kind)).tobytes() for own in sets], pa.binary())}
+        return {"text_id": part.rows.column("doc_id"), "shingles": pa.array([encode(own) for own in shingle_sets(part.data, part.offsets)], pa.binary())}
 
     return map_texts(_texts_of(docs, ids), shingle, "text_id long, shingles binary")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, kind: type = np.uint64) -> DataFrame:
-    """The pairs (a, b) of texts that are similar; with 32-bit hashes some more may pass, but none is lost."""
+def occupancy(own: np.ndarray) -> bytes:
+    """How many of a set's hashes fall in each of BUCKETS ranges; 255 stands for more."""
+    return np.minimum(np.bincount((own >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(one: memoryview, other: memoryview) -> bool:
+    """Whether two sets with these occupancies can be similar: they share no more than the lesser count of each range."""
+    a, b = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    return max(a.max(), b.max()) == 255 or bool(is_similar(np.minimum(a, b).sum(dtype=np.int64), a.sum(dtype=np.int64), b.sum(dtype=np.int64)))
+
+
+def are_similar(one: memoryview, other: memoryview) -> bool:
+    a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    merged = np.sort(np.concatenate([a, b]), kind="stable")  # merges the two sorted runs
+    return bool(is_similar(np.count_nonzero(merged[1:] == merged[:-1]), len(a), len(b)))
+
+
+def filter_pairs(pairs: DataFrame, docs: DataFrame, encode: Callable[[np.ndarray], bytes], decide: Callable[[memoryview, memoryview], bool]) -> DataFrame:
+    """The pairs (a, b) of texts whose encoded shingle sets pass the test."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("needed_id")).distinct())
-    sets = stored(_sets_of(docs, needed, kind))
+    sets = stored(_sets_of(docs, needed, encode))
     own = pairs.join(sets, F.col("a") == F.col("text_id")).select("a", "b", "shingles")
     both = own.join(sets.withColumnRenamed("shingles", "others"), F.col("b") == F.col("text_id")).select("a", "b", "shingles", "others")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = np.zeros(batch.num_rows, bool)
-            for k, (own_set, other_set) in enumerate(zip(batch.column("shingles"), batch.column("others"), strict=True)):
-                one, other = np.frombuffer(own_set.as_buffer(), kind), np.frombuffer(other_set.as_buffer(), kind)
-                merged = np.sort(np.concatenate([one, other]), kind="stable")  # merges the two sorted runs
-                similar[k] = is_similar(np.count_nonzero(merged[1:] == merged[:-1]), len(one), len(other))
-            yield batch.select(["a", "b"]).filter(pa.array(similar))
+            passed = [decide(one.as_buffer(), other.as_buffer()) for one, other in zip(batch.column("shingles"), batch.column("others"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     return both.mapInArrow(compare, "a long, b long")
 
@@ -256,7 +270,8 @@ def similar_components(docs: DataFrame, classes: DataFrame) -> DataFrame:
     two = classes.select(F.col("set_a").alias("b_set"), F.col("first_id").alias("b"), F.col("n_shingles").alias("b_size"))
     like_sizes = 100 * F.least("a_size", "b_size") >= SIMILAR_PERCENT * F.greatest("a_size", "b_size")
     pairs = stored(met.join(one, F.col("set_a") == F.col("a_set")).join(two, F.col("other_a") == F.col("b_set")).where(like_sizes).select("a", "b"))
-    links = similar_pairs(stored(similar_pairs(pairs, docs, np.uint32)), docs)
+    # Most pairs share little more than the rare shingle; their occupancies, a fraction of the sets, tell.
+    links = filter_pairs(stored(filter_pairs(pairs, docs, occupancy, may_be_similar)), docs, np.ndarray.tobytes, are_similar)
 
     # Near copies share many regions, and most of these begin with the same set: together they are one crowd.
     crowded = regions.where(F.col("n") > SMALL_REGION).select("first", "set_a").distinct()
