@@ -30,11 +30,13 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 #: Elements that belong to the page around an article.
 OUTER_ELEMENTS = frozenset("nav footer aside form button dialog menu".split())
 #: Words in a class, id or role that mark such parts.
-OUTER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|cookies?|consent|notice|alert|popup|modal"
-    r"|newsletter|subscribe|share|sharing|social|related|recommended|comments?|commentlist|respond|disqus|pagination|pager|search|login|complementary|contentinfo)(?:$|[\s_-])",
-    re.I,
+OUTER_WORDS = (
+    r"(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|cookies?|consent|notice|alert|popup|modal"
+    r"|newsletter|subscribe|share|sharing|social|related|recommended|comments?|commentlist|respond|disqus|pagination|pager|search|login|complementary|contentinfo)"
 )
+OUTER_NAMES = re.compile(rf"(?:^|[\s_-]){OUTER_WORDS}(?:$|[\s_-])", re.I)
+#: A section of an article may have such a word in its own name ("related-work"); there it has to be the whole name, or one of a list of pages or a box.
+OUTER_SECTIONS = re.compile(rf"(?:^|\s){OUTER_WORDS}(?:[_-](?:posts?|articles?|stories|pages|links?|items?|list|box|block|section|area|form|container|wrapper))*(?:$|\s)", re.I)
 #: Names that only tell how a page is laid out, or mark an article's own heading.
 INNER_NAMES = re.compile(r"\b(?:(?:has|with|no|without)-[\w-]+|(?:article|entry|post|content|story)[-_]+header)\b", re.I)
 #: Sections with a gap on either side, besides the article itself.
@@ -96,7 +98,7 @@ def page_blocks(page: str) -> Iterator[tuple[str, int]]:
         if tag.start() > position:
             piece = page[position : tag.start()]
             pieces.append(piece)
-            link_length += len(piece) if in_link and not in_content else 0
+            link_length += len(piece) if in_link and not in_holder else 0
         position = tag.end()
         if tag[2] is None:
             continue
@@ -115,7 +117,8 @@ def page_blocks(page: str) -> Iterator[tuple[str, int]]:
             names = " ".join(x for found in NAMES.findall(tag[3]) for x in found if x) if tag[3] else ""
             content = name in CONTENT_ELEMENTS
             named = name not in ("html", "body") and (not content or in_article)  # an article in another can be a comment
-            outer = name in OUTER_ELEMENTS or (name == "header" and not in_content) or (named and bool(names and OUTER_NAMES.search(INNER_NAMES.sub("", names))))
+            marks = OUTER_SECTIONS if name == "section" and in_holder else OUTER_NAMES
+            outer = name in OUTER_ELEMENTS or (name == "header" and not in_content) or (named and bool(names and marks.search(INNER_NAMES.sub("", names))))
             holder = not outer and not outside and (content or (name not in ("html", "body") and bool(CONTENT_NAMES.search(names))))
             if outer and name in INLINE_ELEMENTS:
                 yield from block()

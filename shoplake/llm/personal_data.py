@@ -14,6 +14,7 @@ from functools import cache
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+#: What may stand before the @ of an e-mail address, and the pattern of what follows it.
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: An IP address starts only where a run of digits does: if it fails there, it fails at every later digit of the run.
 FORMATS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -44,20 +48,33 @@ def luhn_valid(digits: str) -> bool:
 
 
 def _accepted(kind: str, text: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
     digits = "".join(DIGIT.findall(text))
     return 13 <= len(digits) <= 19 and luhn_valid(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _email_bounds(text: str) -> Iterator[tuple[int, int]]:
+    """Bounds of the leftmost e-mail addresses, found outwards from each @, so that long runs of letters cost no repeated scans."""
+    end, sign = 0, text.find("@")
+    while sign >= 0:
+        start = end + len(text[end:sign].rstrip(LOCAL_PART))
+        host = HOST.match(text, sign + 1) if start < sign else None
+        if host:
+            end = host.end()
+            yield start, end
+        else:
+            end = sign + 1
+        sign = text.find("@", max(end, sign + 1))
+
+
 def format_spans(text: str) -> list[Span]:
     """Spans that match a format: leftmost and non-overlapping for each kind, by kind and then start."""
-    present = {"email": "@" in text, "ip": False, "card": False, "phone": False}
+    spans = [("email", start, end) for start, end in _email_bounds(text)]
     if DIGIT.search(text):
-        present |= {"ip": "." in text, "card": True, "phone": "+" in text}
-    return [(kind, m.start(), m.end()) for kind in KINDS if present[kind] for m in FORMATS[kind].finditer(text) if _accepted(kind, m[0])]
+        present = {"ip": "." in text, "card": True, "phone": "+" in text}
+        spans += [(kind, m.start(), m.end()) for kind in present if present[kind] for m in FORMATS[kind].finditer(text) if _accepted(kind, m[0])]
+    return spans
 
 
 #: What a candidate span as a whole can look like.
