@@ -56,7 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written to the session's checkpoint folder and read again."""
+    """Apply all stages to the documents; each stage's result is written to the session's checkpoint folder and read again.
+
+    Exact and near copies leave one document. Each operator's docstring says what null and
+    empty texts give; an empty table gives an empty result.
+    """
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
