@@ -1,8 +1,7 @@
 """Gold layer: the product conversion funnel and carrier performance marts.
 
-Both aggregate before they join. The rankings run over the materialised,
-size-checked mart rows (one per product or carrier); above a bound they use
-the distributed row number, so no step gathers an unbounded mart into one task.
+Both aggregate before they join. The rankings sort the mart rows by range over all
+tasks, so no step gathers a mart in one task.
 """
 
 from __future__ import annotations

@@ -14,10 +14,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["fact_order_items", "fact_events", "mart_product_conversion",
-                                  "mart_shipping_performance", "check_relationships"])
+@pytest.mark.parametrize("name", ["int_order_items_promos", "fact_order_items", "fact_events", "dim_products"])
 def test_no_python_and_no_cartesian_product(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    """Of the plans that build the tables, not of the scans that read stored ones."""
+    plan = _plan(jobs.Warehouse.from_dir(spark, small_dir).tables()[name])
+    assert "Join" in plan or name == "dim_products"
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert bad not in plan
     # A constant one-row side (the no-promotion member) becomes an existence check, never a pairing of rows.
