@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from shoplake.operators.incremental import schema_sync, upsert
 
 VERSIONS = "_versions"
-PERIOD = "_load_month"
+PERIOD = "_period"
 #: Upserted parts are folded into one when they hold more than this share of the first part's rows, or number more than FOLD_PARTS.
 FOLD_SHARE = 0.25
 FOLD_PARTS = 8
@@ -147,17 +147,14 @@ class TableStore:
     def exists(self, layer: str, table: str) -> bool:
         return self.version(layer, table) is not None
 
-    def read(self, layer: str, table: str, number: int | None = None, periods: set[str] | None = None) -> DataFrame | None:
-        """A published version (the newest by default), or None if there is none.
-
-        ``periods`` restricts a partitioned table to those partition folders.
-        """
+    def read(self, layer: str, table: str, number: int | None = None) -> DataFrame | None:
+        """A published version (the newest by default), or None if there is none."""
         entry = self.version(layer, table, number)
         if entry is None:
             return None
         if entry.get("keys"):
             return self._read_upserted(layer, table, entry, entry["parts"])
-        return self._read_paths(entry, self._paths(layer, table, entry, periods))
+        return self._read_paths(entry, self._paths(layer, table, entry))
 
     def _read_upserted(self, layer: str, table: str, entry: dict, parts: list[dict]) -> DataFrame:
         """Rows of ``parts``, oldest first, without those whose key a later part holds again."""
@@ -191,7 +188,7 @@ class TableStore:
     def read_since(self, layer: str, table: str, mark: int | None, load_col: str = "date_load") -> DataFrame | None:
         """Rows loaded strictly after ``mark`` (epoch microseconds); every row when ``mark`` is None.
 
-        Parts and month folders whose recorded greatest load time is not above the
+        Parts and folders whose recorded greatest load time is not above the
         mark are skipped without being opened.
         """
         entry = self.version(layer, table)
@@ -333,50 +330,31 @@ class TableStore:
         state = lambda: F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
         return self._write_periods(layer, table, extend(opened), kept, load_col, meta, before_publish, state)
 
-    # -- keyed merges over partitions ------------------------------------------
-    def merge(self, layer: str, table: str, batch: DataFrame, keys: list[str],
-              combine: Callable[[DataFrame | None, DataFrame], DataFrame], load_col: str | None = "date_load",
-              meta: dict | None = None, before_publish: Callable[[str], None] | None = None,
-              layout: Callable[[], Column] | None = None) -> dict:
-        """Merge ``batch`` into a keyed table stored in folders by UTC load month.
-
-        ``combine(stored_rows, batch)`` gives the new rows for the stored rows it
-        is handed. Only the months that hold a stored row of a batch key, or a
-        batch row, are read and rewritten; every other month folder is carried
-        into the new version untouched. Finding the months scans only the key
-        and load-time columns. When the table is missing, not yet laid out by
-        month, or its columns differ from the batch's, the whole table is
-        combined and rewritten. Writes go through a rebalance, so adaptive
-        execution merges small months into few files and splits a large one.
-
-        ``layout`` gives another partition value per row (a text column), for
-        tables read by something other than load time. The version entry records
-        the partitions the merge rewrote under ``meta["touched"]`` (None when
-        it rewrote everything).
+    # -- counts kept by change -----------------------------------------------------
+    def add_counts(self, layer: str, table: str, changes: DataFrame, count: str, meta: dict | None = None) -> dict:
+        """Add ``changes`` to a table of counts: rows whose other columns agree belong together, and their ``count`` adds up.
+
+        The changes become a further part. It takes in the parts before it as long as
+        those are not much larger, so there are few parts and each row is rewritten a
+        few times only, however many batches come.
         """
-        layout = layout or (lambda: _period(load_col))
-        previous = self.version(layer, table)
-        stored_schema = None if previous is None else StructType.fromJson(json.loads(previous["schema"]))
-        by_period = previous is not None and all("periods" in p for p in previous["parts"])
-        if not by_period or _shape(stored_schema) != _shape(batch.schema):
-            stored = self.read(layer, table)
-            return self._write_periods(layer, table, combine(stored, batch), [], load_col,
-                                       {**(meta or {}), "touched": None}, before_publish, layout)
-        stored = self.read(layer, table)
-        keys_of_batch = batch.select(*keys)
-        old_periods = (stored.select(*keys, layout().alias(PERIOD)).join(keys_of_batch, keys, "left_semi")
-                       .select(PERIOD))
-        new_periods = batch.select(layout().alias(PERIOD))
-        touched = {r[0] for r in old_periods.unionByName(new_periods).distinct().collect()}
-        affected = self._read_paths(previous, self._paths(layer, table, previous, touched))
-        kept = []
-        for part in previous["parts"]:
-            periods = {d: n for d, n in part["periods"].items() if d not in touched}
-            if periods:
-                kept.append({**part, "periods": periods, "period_marks": {d: part["period_marks"][d] for d in periods}})
-        return self._write_periods(layer, table, combine(affected, batch), kept, load_col,
-                                   {**(meta or {}), "touched": sorted(touched)}, before_publish, layout)
+        def summed(rows: DataFrame) -> DataFrame:
+            columns = [c for c in changes.columns if c != count]
+            return rows.groupBy(*columns).agg(F.sum(count).alias(count)).where(F.col(count) != 0).select(*changes.columns)
 
+        previous = self.version(layer, table)
+        parts = [] if previous is None else previous["parts"]
+        part = self._write_part(layer, table, summed(changes), None)
+        first, rows = len(parts), part["rows"]
+        while first and parts[first - 1]["rows"] <= 2 * rows:
+            first -= 1
+            rows += parts[first]["rows"]
+        if first < len(parts):
+            paths = [f"{self.location(layer, table)}/{p['path']}" for p in [*parts[first:], part]]
+            part = self._write_part(layer, table, summed(self.spark.read.schema(changes.schema).parquet(*paths)), None)
+        return self._publish(layer, table, [*parts[:first], part], changes.schema, meta, None)
+
+    # -- parts in folders ------------------------------------------------------------
     def _write_periods(self, layer: str, table: str, df: DataFrame, kept: list[dict], load_col: str | None,
                        meta: dict | None, before_publish: Callable[[str], None] | None,
                        layout: Callable[[], Column]) -> dict:
@@ -397,20 +375,3 @@ class TableStore:
         if not parts:
             parts = [{"path": folder, "periods": {}, "period_marks": {}}]
         return self._publish(layer, table, parts, df.schema, meta, before_publish)
-
-
-def _period(load_col: str):
-    """The UTC load month of a row as 'yyyy-MM' ('none' without a load time): the folder it is stored in."""
-    micros = F.unix_micros(F.col(load_col))
-    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")).alias(PERIOD)
-
-
-def month_layout(col: str) -> Callable[[], Column]:
-    """Partition by the UTC month ('yyyy-MM') of a timestamp column."""
-    return lambda: _period(col)
-
-
-def bucket_layout(col: str, buckets: int = 64) -> Callable[[], Column]:
-    """Partition by a hash bucket of a key column ('b0007'); NULL keys share one bucket."""
-    return lambda: F.format_string("b%04d", F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)))

@@ -1,127 +1,79 @@
-"""Micro-batch merges for streaming jobs that keep the latest row per key.
-
-Used as ``foreachBatch`` functions. Each micro-batch is reduced to its latest
-row per key and merged into a stored keyed table where the greater load time
-wins, so rows may arrive in any order and an older row arriving later changes
-nothing. The table is stored by load day and a merge rewrites only the days
-that hold a batch key or a batch row. The micro-batch id is recorded in the table's version entry; a batch
-replayed after a restart finds its id already applied and is skipped, which
-makes the sink exactly-once together with the stream's checkpoint.
+"""Streams of re-synced rows, followed by what each micro-batch changes.
+
+A source sends a row again whenever it changes, in any order and with copies.
+``changes_of_latest`` keeps the latest row of every key in the stream's own state
+and emits only differences: a row that now counts (+1) and the one it replaces
+(-1). ``CountedRows`` adds these up in a stored table. Both cost what the
+micro-batch costs, however large the state and the table have grown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplake.operators.dedup import latest_per_key
 from shoplake.sources.storage import TableStore
 
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+BEFORE_ALL = -(1 << 63)
 
-class LatestRowSink:
-    """Keep ``table`` at the latest row per ``key`` (by ``order_col``) seen so far."""
 
-    def __init__(self, store: TableStore, layer: str, table: str, key: str, order_col: str,
-                 after_merge: Callable[[DataFrame, int], None] | None = None,
-                 layout: Callable[[], F.Column] | None = None):
-        self.store, self.layer, self.table = store, layer, table
-        self.key, self.order_col = key, order_col
-        self.after_merge = after_merge
-        self.layout = layout
+def _keep_latest(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = [tuple(state.get)] if state.exists else []
+    arrived = (row for frame in frames for row in zip(frame["loaded"].tolist(), frame["content"].tolist(), strict=True))
+    latest = max((*held, max(arrived)))
+    if held == [latest]:
+        return
+    state.update(latest)
+    replaced = [content for _, content in held]
+    if replaced != [latest[1]]:
+        changes = [*((content, -1) for content in replaced), (latest[1], 1)]
+        yield pd.DataFrame([c for c in changes if c[0]], columns=["content", "change"])
 
-    def applied_batch(self) -> int:
-        entry = self.store.version(self.layer, self.table)
-        return -1 if entry is None else entry["meta"].get("batch_id", -1)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.applied_batch() < batch_id:
-            entry = self.store.version(self.layer, self.table)
-            incoming = latest_per_key(batch, [self.key], self.order_col)
-            self.store.merge(self.layer, self.table, incoming, [self.key], self._latest, load_col=self.order_col,
-                             meta={"batch_id": batch_id, "previous": None if entry is None else entry["version"]},
-                             layout=self.layout)
-        if self.after_merge is not None:
-            self.after_merge(batch, batch_id)
-
-    def _latest(self, stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        if stored is None:
-            return incoming
-        return latest_per_key(stored.unionByName(incoming), [self.key], self.order_col)
-
-    def current(self) -> DataFrame | None:
-        return self.store.read(self.layer, self.table)
-
-    def touched(self) -> set[str] | None:
-        """Partitions the latest applied batch rewrote; None when it rewrote all of them."""
-        entry = self.store.version(self.layer, self.table)
-        touched = None if entry is None else entry["meta"].get("touched")
-        return None if touched is None else set(touched)
+def changes_of_latest(stream: DataFrame, key: str, order_col: str, content: Column) -> DataFrame:
+    """How the latest rows per ``key`` change: (content, change), with change +1 or -1.
 
-    def around_latest_batch(self) -> tuple[DataFrame | None, DataFrame | None]:
-        """The stored rows before and after the latest applied batch, in the partitions it touched only."""
-        entry = self.store.version(self.layer, self.table)
-        if entry is None:
-            return None, None
-        touched = self.touched()
-        after = self.store.read(self.layer, self.table, periods=touched)
-        previous = entry["meta"].get("previous")
-        before = None if previous is None else self.store.read(self.layer, self.table, previous, periods=touched)
-        return before, after
-
-
-class GroupedAggregateSink:
-    """Maintain per-group aggregates over a ``LatestRowSink``'s rows.
-
-    After each merge, only the groups that the batch's keys belonged to before
-    or after the merge are recomputed; other groups keep their stored values.
-    The state must be laid out so that all rows of a group share a partition
-    (for example by the group's month or a hash bucket of its key): the
-    groups are then recomputed from the partitions the merge touched, not from
-    the whole state. ``grouping`` maps a state DataFrame to rows with the
-    group columns (rows outside every group are dropped by it), and
-    ``aggregate`` maps those rows to one row per group.
+    The latest row has the greatest ``order_col``, NULL lowest; of rows that tie, one
+    is chosen whatever their order. ``content`` is a struct of what matters about a
+    row, NULL for a row that counts nowhere; it travels as JSON, for ``read_content``.
+    A row whose newer version has the same content changes nothing.
+    """
+    rows = stream.select(
+        F.col(key).alias("key"), F.coalesce(F.unix_micros(order_col), F.lit(BEFORE_ALL)).alias("loaded"),
+        F.coalesce(F.to_json(content, JSON_TIMES), F.lit("")).alias("content"))
+    return rows.groupBy("key").applyInPandasWithState(
+        _keep_latest, "content string, change long", "loaded long, content string", "append", GroupStateTimeout.NoTimeout)
+
+
+def read_content(changes: DataFrame, ddl: str) -> DataFrame:
+    """Changes with their content as the columns that ``ddl`` names."""
+    return changes.select(F.from_json("content", ddl, JSON_TIMES).alias("row"), "change").select("row.*", "change")
+
+
+class CountedRows:
+    """A ``foreachBatch`` sink that stores how often each distinct row counts.
+
+    The micro-batch id is published together with its changes, so a batch that is
+    replayed after a stop is skipped.
     """
 
-    def __init__(self, store: TableStore, layer: str, table: str, state: LatestRowSink, group_cols: Sequence[str],
-                 grouping: Callable[[DataFrame], DataFrame], aggregate: Callable[[DataFrame], DataFrame],
-                 measure: str, layout: Callable[[], F.Column]):
-        self.store, self.layer, self.table = store, layer, table
-        self.state = state
-        self.group_cols = list(group_cols)
-        self.grouping, self.aggregate = grouping, aggregate
-        self.measure = measure
-        self.layout = layout
-
-    def _replace_groups(self, stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-        kept = updates.where(F.col(self.measure).isNotNull())
-        if stored is None:
-            return kept
-        return stored.join(updates.select(*self.group_cols), self.group_cols, "left_anti").unionByName(kept)
+    def __init__(self, store: TableStore, layer: str, table: str, ddl: str):
+        self.store, self.layer, self.table, self.ddl = store, layer, table, ddl
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         entry = self.store.version(self.layer, self.table)
-        if entry is not None and entry["meta"].get("batch_id", -1) >= batch_id:
-            return
-        keys = batch.select(self.state.key).distinct()
-        before, after = self.state.around_latest_batch()
-        current = self.grouping(after)
-        touched = current.join(keys, self.state.key, "left_semi").select(*self.group_cols)
-        if before is not None:
-            touched = touched.unionByName(
-                self.grouping(before).join(keys, self.state.key, "left_semi").select(*self.group_cols))
-        touched = touched.distinct()
-        recomputed = self.aggregate(current.join(touched, self.group_cols, "left_semi"))
-        # Every touched group is merged; one that has no rows left arrives with NULL measures and is removed.
-        updates = touched.join(recomputed, self.group_cols, "left")
-        self.store.merge(self.layer, self.table, updates, self.group_cols, self._replace_groups, load_col=None,
-                         meta={"batch_id": batch_id}, layout=self.layout)
-
-    def current(self) -> DataFrame | None:
-        return self.store.read(self.layer, self.table)
-
-
-def distinct_users(user_col: str = "user_id") -> F.Column:
-    """Distinct user ids that are neither NULL nor empty."""
-    return F.count_distinct(F.when(F.col(user_col) != "", F.col(user_col)))
+        if entry is None or entry["meta"]["batch_id"] < batch_id:
+            self.store.add_counts(self.layer, self.table, read_content(batch, self.ddl), "change", {"batch_id": batch_id})
+
+    def current(self) -> DataFrame:
+        """The distinct rows that count now, with their number of ``copies``."""
+        changes = self.store.read(self.layer, self.table)
+        if changes is None:
+            changes = self.store.spark.createDataFrame([], f"{self.ddl}, change long")
+        columns = [c for c in changes.columns if c != "change"]
+        return changes.groupBy(*columns).agg(F.sum("change").alias("copies")).where("copies > 0")

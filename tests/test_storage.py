@@ -77,25 +77,16 @@ def test_interrupted_write_leaves_previous_version_readable(spark, scratch):
     assert store.read("gold", "missing") is None
 
 
-def _keyed(spark, rows):
-    return spark.createDataFrame([(k, v, ts(t)) for k, v, t in rows], "k string, v int, date_load timestamp")
-
-
-def test_merge_rewrites_only_the_months_a_batch_touches(spark, scratch):
+def test_counts_add_up_in_few_parts(spark, scratch):
     store = TableStore(spark, scratch)
-    def merge(stored, batch):
-        return upsert(stored, batch, ["k"])
-
-    store.merge("gold", "f", _keyed(spark, [("a", 1, "2024-01-01 10:00"), ("b", 2, "2024-02-02 10:00"),
-                                            ("c", 3, "2024-03-03 10:00")]), ["k"], merge)
-    first = store.version("gold", "f")
-    store.merge("gold", "f", _keyed(spark, [("b", 20, "2024-05-05 10:00"), ("d", 4, "2024-05-05 11:00")]), ["k"], merge)
-    entry = store.version("gold", "f")
-    assert _rows(store.read("gold", "f"), "k", "v") == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
-    assert store.rows("gold", "f") == 4
-    assert store.high_water_mark("gold", "f") == int(ts("2024-05-05 11:00").timestamp()) * 1_000_000
-    carried = [p for p in entry["parts"] if p["path"] == first["parts"][0]["path"]][0]
-    assert sorted(carried["periods"]) == ["2024-01", "2024-03"]
+    changes = lambda rows: spark.createDataFrame(rows, "k string, n bigint")
+    store.add_counts("gold", "c", changes([(f"k{i}", 1) for i in range(100)] + [(None, 2)]), "n")
+    first = store.version("gold", "c")["parts"][0]
+    for i in range(9):
+        entry = store.add_counts("gold", "c", changes([(f"k{i}", -1), ("new", 1), (None, 1), (None, -1)]), "n", {"batch_id": i})
+    assert entry["parts"][0] == first and len(entry["parts"]) <= 4 and entry["meta"] == {"batch_id": 8}
+    got = {r.k: r.n for r in store.read("gold", "c").groupBy("k").agg(F.sum("n").alias("n")).where("n <> 0").collect()}
+    assert got == {**{f"k{i}": 1 for i in range(9, 100)}, "new": 9, None: 2}
 
 
 def test_read_since_skips_older_parts(spark, scratch):
@@ -109,16 +100,3 @@ def test_read_since_skips_older_parts(spark, scratch):
     second = store.version("silver", "t")["parts"][1]["path"]
     assert newer.inputFiles() and all(f"/{second}/" in f for f in newer.inputFiles())
     assert _rows(store.read_since("silver", "t", None), "id") == [("a",), ("b",)]
-
-
-def test_merge_with_new_columns_rewrites_everything(spark, scratch):
-    store = TableStore(spark, scratch)
-
-    def merge(stored, batch):
-        return upsert(stored, batch, ["k"], sync_schema=True)
-
-    store.merge("gold", "f", _keyed(spark, [("a", 1, "2024-01-01 10:00"), ("b", 2, "2024-02-02 10:00")]), ["k"], merge)
-    wider = spark.createDataFrame([("b", 5, ts("2024-03-01 00:00"), "x")], "k string, v int, date_load timestamp, w string")
-    entry = store.merge("gold", "f", wider, ["k"], merge)
-    assert entry["meta"]["touched"] is None
-    assert _rows(store.read("gold", "f"), "k", "v", "w") == [("a", 1, None), ("b", 5, "x")]

@@ -6,7 +6,7 @@ import pytest
 
 from shoplake.plans.staging import stg_events
 from shoplake.sources.storage import TableStore
-from shoplake.streaming.events import event_type_hourly, ingest_events, product_funnel, read_staged_events
+from shoplake.streaming.events import event_type_hourly, ingest_events, order_shipment, product_funnel, read_staged_events
 from shoplake.streaming.orders import merge_order_stream
 from tests.compare import canonical_rows
 from tests.rows import table, ts
@@ -87,6 +87,41 @@ def test_funnel_counts_each_event_once(spark, scratch):
     assert got == {"p1": (0, 3, 2), "p2": (2, 0, 0)}
 
 
+def test_a_batch_adds_only_what_it_changes(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    many = [_event(f"m{i}", "page_view", f"u{i}", "p1", "2024-01-01 10:00", "2024-01-01 11:00") for i in range(40)]
+    source = _land(table(spark, "raw_events", many), scratch, 0)
+    event_type_hourly(spark, source, store, f"{scratch}/ckpt")
+    before = store.version("silver", "event_users_by_hour")
+    moved = {**many[0], "created_at": ts("2021-05-05 05:30"), "_fivetran_synced": ts("2024-02-01 00:00")}
+    _land(table(spark, "raw_events", [moved, many[1], many[2]]), scratch, 1)
+    got = event_type_hourly(spark, source, store, f"{scratch}/ckpt")
+    after = store.version("silver", "event_users_by_hour")
+    assert after["parts"][:-1] == before["parts"] and after["parts"][-1]["rows"] == 2
+    assert canonical_rows(got.collect()) == _brute_hourly([*many, moved])
+
+
+def _step(eid, kind, order, created, synced):
+    return {**_event(eid, kind, "u1", None, created, synced), "order_id": order}
+
+
+def test_shipments_in_any_order_of_arrival(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    arrivals = [
+        [_step("s1", "package_shipped", "o1", "2024-01-03 12:00", "2024-01-04 00:00"), _step("c2", "checkout", "o2", "2024-01-01 00:00", "2024-01-01 01:00"),
+         _step("s3", "package_shipped", "o3", None, "2024-01-01 01:00"), _step("x", "Checkout", "o4", "2024-01-01 00:00", "2024-01-01 01:00")],
+        [_step("c1", "checkout", "o1", "2024-01-02 00:00", "2024-01-05 00:00"), _step("c1b", "checkout", "o1", "2024-01-02 06:00", "2024-01-05 00:00"),
+         _step("s2", "package_shipped", "o2", "2023-12-31 23:30", "2024-01-05 00:00")],
+        # The earliest checkout is corrected to a page view, so the later one counts.
+        [_step("c1", "page_view", "o1", "2024-01-02 00:00", "2024-01-06 00:00")],
+    ]
+    for n, rows in enumerate(arrivals):
+        source = _land(table(spark, "raw_events", rows), scratch, n)
+        got = order_shipment(spark, source, store, f"{scratch}/ckpt")
+    assert {r.order_id: (r.checkout_at is None, r.state, r.hours_to_ship) for r in got.collect()} == {
+        "o1": (False, "shipped", 30.0), "o2": (False, "shipped", -0.5), "o3": (True, "shipped", None)}
+
+
 def _order(oid, status, synced, deleted=None):
     return {"order_id": oid, "status": status, "_fivetran_synced": ts(synced), "_fivetran_deleted": deleted,
             "created_at": ts("2024-01-01 00:00")}
