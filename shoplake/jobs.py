@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, checks, dimensions, facts, histories, marts, order_analysis, order_lines, staging
+from shoplake.plans import analytics, checks, dimensions, facts, histories, marts, order_analysis, order_lines, sales_analysis, staging
 from shoplake.lazy import LazyTables
 from shoplake.plans.refresh import build_table
 from shoplake.sources.raw import load_raw_tables
@@ -225,6 +225,24 @@ def mart_web_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _stored(spark, raw_dir, "mart_web_sessions")
 
 
+def mart_user_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stored(spark, raw_dir, "mart_user_value")
+
+
+def mart_stockout_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stored(spark, raw_dir, "mart_stockout_demand")
+
+
+def sales_to_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue with running totals, from the stored order line fact."""
+    return sales_analysis.sales_to_date(fact_order_items(spark, raw_dir), dim_date(spark, raw_dir))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten most frequent companions of each product, from the stored order line fact."""
+    return sales_analysis.products_bought_together(fact_order_items(spark, raw_dir), _wh(spark, raw_dir).dims["dim_products"])
+
+
 def user_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Repeat orders by month of first order, from the stored order line fact."""
     return order_analysis.user_cohort_retention(fact_order_items(spark, raw_dir))

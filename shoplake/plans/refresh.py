@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.incremental import incremental_filter
-from shoplake.plans import dimensions, facts, histories, marts, order_analysis, order_lines, staging
+from shoplake.plans import dimensions, facts, histories, marts, order_analysis, order_lines, sales_analysis, staging
 from shoplake.plans.bronze import BRONZE
 from shoplake.schemas import RAW_TABLES, SYNCED
 from shoplake.sources.storage import TableStore
@@ -55,7 +55,8 @@ TABLES: list[tuple[str, str]] = [
     ("product_price_history", SILVER), ("promo_discount_history", SILVER),
 ]
 # Marts that a refresh leaves out; ``build_table`` builds them on demand.
-ON_DEMAND: list[tuple[str, str]] = [("mart_promo_performance", GOLD), ("mart_web_sessions", GOLD)]
+ON_DEMAND: list[tuple[str, str]] = [
+    ("mart_promo_performance", GOLD), ("mart_web_sessions", GOLD), ("mart_user_value", GOLD), ("mart_stockout_demand", GOLD)]
 LAYER = dict(TABLES + ON_DEMAND)
 # The stored tables that a table is built from; all others are built from the raw tables alone.
 INPUTS = {
@@ -67,6 +68,8 @@ INPUTS = {
     "mart_shipping_performance": ["fact_order_items", "dim_shipping_service"],
     "mart_promo_performance": ["fact_order_items", "dim_promos", "promo_discount_history"],
     "mart_web_sessions": ["fact_events", "fact_order_items"],
+    "mart_user_value": ["fact_order_items", "dim_users"],
+    "mart_stockout_demand": ["fact_events", "product_price_history"],
 }
 INCREMENTAL_TABLES = [
     ("stg_events", SILVER), ("stg_orders", SILVER), ("stg_order_items", SILVER),
@@ -177,6 +180,14 @@ class _Run:
         mart = order_analysis.mart_web_sessions(self.read("fact_events"), self.read("fact_order_items"))
         self.overwrite("mart_web_sessions", mart, load_col=None)
 
+    def user_mart(self) -> None:
+        mart = sales_analysis.mart_user_value(self.read("fact_order_items"), self.read("dim_users"))
+        self.overwrite("mart_user_value", mart, load_col=None)
+
+    def stockout_mart(self) -> None:
+        mart = sales_analysis.mart_stockout_demand(self.read("fact_events"), self.read("product_price_history"))
+        self.overwrite("mart_stockout_demand", mart, load_col=None)
+
     # -- histories ---------------------------------------------------------------
     def price_history(self) -> None:
         applied = self.store.high_water_mark(SILVER, "product_price_history")
@@ -201,6 +212,7 @@ class _Run:
             "mart_product_conversion": self.conversion_mart, "mart_shipping_performance": self.shipping_mart,
             "product_price_history": self.price_history, "promo_discount_history": self.discount_history,
             "mart_promo_performance": self.promo_mart, "mart_web_sessions": self.session_mart,
+            "mart_user_value": self.user_mart, "mart_stockout_demand": self.stockout_mart,
         }
 
 
