@@ -21,9 +21,11 @@ rewritten with the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 import datetime as dt
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,27 @@ INCREMENTAL_TABLES = [
 ]
 
 
+#: Tables written at the same time; each is a Spark job of its own, and small ones leave most executors idle.
+TOGETHER = 4
+
+
+def _together(steps: Iterable[Callable[[], None]]) -> None:
+    """Run steps that need nothing of each other at the same time; when some fail, the others still end before the first error is raised."""
+    in_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(TOGETHER) as pool:
+        running = [pool.submit(in_session(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
+def _in_turn(steps: dict[str, Callable[[], None]]) -> None:
+    """Run each table's step as soon as the tables among ``steps`` that it is built from are stored."""
+    left = dict(steps)
+    while left:
+        ready = [table for table in left if not left.keys() & set(INPUTS.get(table, []))]
+        _together([left.pop(table) for table in ready])
+
+
 class _Run:
     def __init__(self, raw: dict[str, DataFrame], store: TableStore, as_of: dt.datetime,
                  before_publish: Callable[[str], None] | None):
@@ -91,6 +114,9 @@ class _Run:
     def overwrite(self, table: str, df: DataFrame, load_col: str | None = "date_load", meta: dict | None = None) -> None:
         self.store.overwrite(LAYER[table], table, df, meta=meta, load_col=load_col, before_publish=self.before_publish)
 
+    def overwrite_all(self, tables: dict[str, Callable[[], DataFrame]]) -> None:
+        _together([lambda table=table, rows=rows: self.overwrite(table, rows()) for table, rows in tables.items()])
+
     # -- silver ----------------------------------------------------------------
     def append_staged(self, table: str) -> None:
         raw_name, build = APPENDED[table]
@@ -100,25 +126,27 @@ class _Run:
                           skip_empty=self.store.exists(SILVER, table))
 
     def rebuilt_staging(self) -> None:
-        raw = self.raw
-        self.overwrite("stg_addresses", staging.stg_addresses(raw["raw_addresses"]))
-        self.overwrite("stg_country", staging.stg_country(raw["raw_addresses"]), load_col=None)
-        self.overwrite("stg_state", staging.stg_state(raw["raw_addresses"]), load_col=None)
-        self.overwrite("stg_zipcode", staging.stg_zipcode(raw["raw_addresses"]), load_col=None)
-        self.overwrite("stg_users", staging.stg_users(raw["raw_users"]))
-        self.overwrite("stg_products", staging.stg_products(raw["raw_products"]))
-        self.overwrite("stg_promos", staging.stg_promos(raw["raw_promos"], self.as_of))
-        self.overwrite("stg_promo_status", staging.stg_promo_status(self.read("stg_promos")), load_col=None)
-        self.overwrite("stg_order_status", staging.stg_order_status(self.read("stg_orders")), load_col=None)
-        self.overwrite("stg_shipping_service", staging.stg_shipping_service(raw["raw_orders"]), load_col=None)
-        self.overwrite("stg_event_type", staging.stg_event_type(self.read("stg_events")), load_col=None)
+        raw, as_of = self.raw, self.as_of
+        self.overwrite_all({
+            "stg_addresses": lambda: staging.stg_addresses(raw["raw_addresses"]),
+            "stg_country": lambda: staging.stg_country(raw["raw_addresses"]),
+            "stg_state": lambda: staging.stg_state(raw["raw_addresses"]),
+            "stg_zipcode": lambda: staging.stg_zipcode(raw["raw_addresses"]),
+            "stg_users": lambda: staging.stg_users(raw["raw_users"]),
+            "stg_products": lambda: staging.stg_products(raw["raw_products"]),
+            "stg_promos": lambda: staging.stg_promos(raw["raw_promos"], as_of),
+            "stg_order_status": lambda: staging.stg_order_status(self.read("stg_orders")),
+            "stg_shipping_service": lambda: staging.stg_shipping_service(raw["raw_orders"]),
+            "stg_event_type": lambda: staging.stg_event_type(self.read("stg_events")),
+        })
+        self.overwrite("stg_promo_status", staging.stg_promo_status(self.read("stg_promos")))
 
     # -- gold dimensions ---------------------------------------------------------
     def dimensions(self) -> None:
         spark = self.store.spark
         stg = {t: self.read(t) for t, layer in TABLES if t.startswith("stg_")}
-        for table, df in dimensions.all_dimensions(spark, stg).items():
-            self.overwrite(table, df, load_col=None)
+        built = dimensions.all_dimensions(spark, stg)
+        _together([lambda table=table: self.overwrite(table, built[table], load_col=None) for table in built])
 
     def dims(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t, _ in TABLES if t.startswith("dim_")}
@@ -225,13 +253,11 @@ def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore, as_of: dt.da
     stopping the run).
     """
     run = _Run(raw, store, as_of, before_publish)
-    for table in APPENDED:
-        run.append_staged(table)
+    _together([lambda table=table: run.append_staged(table) for table in APPENDED])
     run.rebuilt_staging()
     run.dimensions()
     derived = run.derived()
-    for table in (t for t, _ in TABLES if t in derived):
-        derived[table]()
+    _in_turn({table: derived[table] for table, _ in TABLES if table in derived})
     return table_summary(store)
 
 
@@ -248,13 +274,13 @@ def build_table(raw: dict[str, DataFrame], store: TableStore, as_of: dt.datetime
         needed |= inputs
     rebuilt = dimensions.all_dimensions(store.spark, staging.all_staging(raw, as_of))
     derived = run.derived()
-    for name in (t for t, _ in TABLES + ON_DEMAND if t in needed):
+
+    def step(name: str) -> Callable[[], None]:
         if name in APPENDED:
-            run.append_staged(name)
-        elif name in derived:
-            derived[name]()
-        else:
-            run.overwrite(name, rebuilt[name], load_col=None)
+            return lambda: run.append_staged(name)
+        return derived.get(name) or (lambda: run.overwrite(name, rebuilt[name], load_col=None))
+
+    _in_turn({name: step(name) for name, _ in TABLES + ON_DEMAND if name in needed})
     return run.read(table)
 
 
