@@ -46,7 +46,7 @@ def _count_events(spark: SparkSession, source: str, store: TableStore, checkpoin
     """Distinct contents of the latest event rows, with the number of events that have each."""
     counted = CountedRows(store, "silver", table, ddl)
     stream = read_raw_stream(spark, source, "raw_events", max_files_per_trigger)
-    run_available(changes_of_latest(stream, "event_id", SYNCED, content).writeStream.foreachBatch(counted), checkpoint)
+    run_available(changes_of_latest(stream, "event_id", SYNCED, content).writeStream.outputMode("update").foreachBatch(counted), checkpoint)
     return counted.current()
 
 

@@ -30,5 +30,5 @@ def merge_order_stream(spark: SparkSession, source: str, store: TableStore, chec
     state = CountedRows(store, "silver", "orders_current_state", ORDER_STATE_DDL)
     stream = read_raw_stream(spark, source, "raw_orders", max_files_per_trigger)
     live = F.when(is_live(), F.struct(*ORDER_STATE_COLUMNS))
-    run_available(changes_of_latest(stream, "order_id", SYNCED, live).writeStream.foreachBatch(state), checkpoint)
+    run_available(changes_of_latest(stream, "order_id", SYNCED, live).writeStream.outputMode("update").foreachBatch(state), checkpoint)
     return state.current().select(*ORDER_STATE_COLUMNS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.plans.staging import stg_events
 from shoplake.sources.storage import TableStore
 from shoplake.streaming.events import event_type_hourly, ingest_events, order_shipment, product_funnel, read_staged_events
 from shoplake.streaming.orders import merge_order_stream
+from shoplake.streaming.state import changes_of_latest
 from tests.compare import canonical_rows
 from tests.rows import table, ts
 
@@ -141,3 +143,17 @@ def test_order_merge_keeps_the_latest_sync_whatever_the_arrival_order(spark, scr
         source = _land(table(spark, "raw_orders", rows), scratch, n)
         got = merge_order_stream(spark, source, store, f"{scratch}/ckpt", max_files_per_trigger=batch_size)
     assert sorted((r.order_id, r.status) for r in got.collect()) == [("o1", "shipped"), ("o3", "shipped")]
+
+
+def test_a_correction_replaces_what_earlier_batches_counted(spark, scratch):
+    """Several newer versions in one micro-batch take back the one counted before, once, and older ones change nothing."""
+    store = TableStore(spark, f"{scratch}/tables")
+    at = lambda hour, synced: _event("e1", "page_view", "u1", "p1", f"2024-01-01 {hour}:00", synced)
+    arrivals = [[at("01", "2024-01-02 00:00")], [at("03", "2024-01-04 00:00"), at("02", "2024-01-03 00:00")], [at("04", "2024-01-02 12:00")]]
+    for n, rows in enumerate(arrivals):
+        source = _land(table(spark, "raw_events", rows), scratch, n)
+        got = event_type_hourly(spark, source, store, f"{scratch}/ckpt")
+    assert canonical_rows(got.collect()) == _brute_hourly([row for rows in arrivals for row in rows])
+    plan = spark.read.parquet(source)
+    changes = changes_of_latest(plan, "event_id", "_fivetran_synced", F.struct("event_type"))
+    assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
