@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from shoplake.llm import jaccard_join
@@ -55,3 +56,15 @@ def test_empty_and_repeated_rows(spark):
     rows = [(4, text, "x"), (4, text, "x"), (None, text, "x"), (9, text + " more", "x"), (1, None, "x")]
     got = jaccard_join.jaccard_components(spark.createDataFrame(rows, schema)).collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted([(4, 26, 4), (4, 26, 4), (None, 26, 4), (9, 27, 4), (1, 0, 1)], key=repr)
+
+
+def test_rare_shingles_stay_apart_from_frequent_ones_in_much_text(spark, monkeypatch):
+    """Far more shingles than counters: those of a phrase that 40 texts share still come last."""
+    monkeypatch.setattr(jaccard_join, "COUNTERS", 1 << 9)
+    phrase = " ".join(f"p{k}" for k in range(12))
+    texts = [(" ".join(f"t{n}x{k}" for k in range(1000)) + " " + phrase,) for n in range(40)]
+    docs = spark.createDataFrame(texts, "text string").repartition(3)
+    rare = {r.shingle for r in jaccard_join.rare_shingles(docs, jaccard_join.shingle_frequencies(docs)).collect()}
+    data = np.frombuffer(phrase.encode(), np.uint8)
+    frequent = jaccard_join.shingle_sets(data, np.array([0, len(data)]))[0].view(np.int64)
+    assert len(frequent) == 8 and not rare & set(frequent.tolist())
