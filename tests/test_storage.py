@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,11 @@ def test_read_since_skips_older_parts(spark, scratch):
     second = store.version("silver", "t")["parts"][1]["path"]
     assert newer.inputFiles() and all(f"/{second}/" in f for f in newer.inputFiles())
     assert _rows(store.read_since("silver", "t", None), "id") == [("a",), ("b",)]
+
+
+def test_keys_take_little_more_than_their_entropy(spark, scratch):
+    """A hexadecimal digit holds half a byte; stored keys come near that."""
+    store = TableStore(spark, scratch)
+    store.overwrite("gold", "keys", spark.range(20_000).coalesce(1).select(F.md5(F.col("id").cast("string")).alias("key")), load_col=None)
+    folder = Path(store.location("gold", "keys"))
+    assert sum(file.stat().st_size for file in folder.rglob("*.parquet")) < 0.65 * 32 * 20_000
