@@ -8,6 +8,7 @@ from shoplake.functions.columns import surrogate_key
 from shoplake.operators import dedup
 from shoplake.plans import dimensions, facts
 from shoplake.plans.staging import stg_events
+from shoplake.sources.storage import TableStore
 from tests.compare import canonical_rows
 from tests.rows import table, ts
 
@@ -38,3 +39,21 @@ def test_keys_of_a_large_dimension_are_resolved_by_what_it_lacks(spark, monkeypa
     assert canonical_rows(dimensions.lookup(events, lacking, "user_id", "user_id", "user_sk").collect()) == wanted
     monkeypatch.setattr(dimensions, "BROADCAST_ROWS", 1)
     assert dimensions.unmatched(users, "user_id", F.col("user_id"), events) is users
+
+
+def test_folding_sends_the_few_replaced_keys_to_the_stored_rows(spark, scratch, monkeypatch):
+    store, plans = TableStore(spark, scratch), []
+    rows = lambda keys, version: spark.createDataFrame([(k, version) for k in keys], "id string, version int")
+    store.upsert("gold", "t", rows([*map(str, range(40)), None], 1), ["id"])
+    store.upsert("gold", "t", rows(["3", "new", None], 2), ["id"])
+    write = TableStore._write_part
+    monkeypatch.setattr(TableStore, "_write_part", lambda self, layer, table, df, load_col: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(self, layer, table, df, load_col))
+    before = canonical_rows(store.read("gold", "t").collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.fold("gold", "t")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert canonical_rows(store.read("gold", "t").collect()) == before and len(before) == 43
+    assert "BroadcastHashJoin" in plans[0]  # without automatic broadcasts, only the keys that are sent on purpose give one
