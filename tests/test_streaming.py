@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +105,20 @@ def test_a_batch_adds_only_what_it_changes(spark, scratch):
     assert canonical_rows(got.collect()) == _brute_hourly([*many, moved])
 
 
+def test_state_is_dealt_to_the_tasks_that_run_at_once_and_kept_on_disk(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        source = _land(table(spark, "raw_events", FIRST), scratch, 0)
+        product_funnel(spark, source, TableStore(spark, f"{scratch}/tables"), f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in Path(f"{scratch}/ckpt/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert all(list(p.glob("*.changelog")) for p in partitions)
+
+
 def _step(eid, kind, order, created, synced):
     return {**_event(eid, kind, "u1", None, created, synced), "order_id": order}
 
