@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import surrogate_key
+from shoplake.jobs import Warehouse
 from shoplake.operators import dedup
 from shoplake.plans import dimensions, facts
 from shoplake.plans.staging import stg_events
@@ -57,3 +58,18 @@ def test_folding_sends_the_few_replaced_keys_to_the_stored_rows(spark, scratch,
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert canonical_rows(store.read("gold", "t").collect()) == before and len(before) == 43
     assert "BroadcastHashJoin" in plans[0]  # without automatic broadcasts, only the keys that are sent on purpose give one
+
+
+def test_order_lines_are_keyed_by_what_large_dimensions_lack(spark):
+    at = {"_fivetran_synced": ts("2024-01-01 00:00")}
+    raw = {t: table(spark, t, []) for t in ("raw_promos", "raw_events")} | {
+        "raw_users": table(spark, "raw_users", [{"user_id": u, **at} for u in ("u1", "u2")]),
+        "raw_addresses": table(spark, "raw_addresses", [{"address_id": "a1", **at}]),
+        "raw_products": table(spark, "raw_products", [{"product_id": "p1", **at}]),
+        "raw_orders": table(spark, "raw_orders", [{"order_id": f"o{i}", "user_id": u, "address_id": a, **at} for i, (u, a) in enumerate([("u1", "a1"), ("gone", None), (None, "gone")])]),
+        "raw_order_items": table(spark, "raw_order_items", [{"order_id": f"o{i}", "product_id": p, "quantity": 1, **at} for i in range(4) for p in ("p1", "gone")]),
+    }
+    warehouse = Warehouse(spark, raw)
+    assert all(isinstance(warehouse.line_dims[t], dimensions.Unmatched) for t in ("dim_users", "dim_addresses", "dim_products"))
+    wanted = canonical_rows(facts.fact_order_items(warehouse.allocated, warehouse.headers, warehouse.dims).collect())
+    assert canonical_rows(warehouse.fact_order_items.collect()) == wanted and len(wanted) == 8
