@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from shoplake.llm import repeated_passages
 from shoplake.llm.repeated_passages import maximal_repeats, shared_runs
 
 
@@ -32,3 +33,31 @@ def test_nothing_shared_leaves_nothing_to_compare():
     data, bounds = np.random.default_rng(8).integers(0, 256, 760, dtype=np.uint8), np.array([0, 380, 760])
     kept, runs = shared_runs(data, bounds, np.tile(np.arange(380), 2))
     assert not len(kept) and not list(maximal_repeats(data[kept], runs, np.zeros(0, np.int64)))
+
+
+def test_only_suffixes_that_begin_a_repeat_are_sorted(monkeypatch):
+    sorted_starts, sort = [], repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda data, ends, starts, *rest: sorted_starts.extend(starts.tolist()) or sort(data, ends, starts, *rest))
+    one, two = np.random.default_rng(9).integers(97, 123, (2, 380), dtype=np.uint8)
+    two[50:300] = one[50:300]
+    two[[49, 300]] = one[[49, 300]] + 1
+    repeats = list(maximal_repeats(np.concatenate([one, two]), np.arange(3) * 380, np.tile(np.arange(380), 2)))
+    assert [(length, sorted(at.tolist())) for length, at in repeats] == [(250, [50, 430])] and sorted(sorted_starts) == [50, 430]
+
+
+def test_repeats_of_each_length_equal_a_search_of_all_pairs():
+    random = np.random.default_rng(10)
+    for size in range(2, 40):
+        sizes = random.integers(0, 3 * size, 8)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        data = random.integers(0, 2, bounds[-1], dtype=np.uint8)
+        places = np.arange(len(data)) + np.repeat(1000 + random.integers(0, 2, 8) - bounds[:-1], sizes)
+        wanted = np.zeros(len(data), bool)
+        spans = [(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a]
+        for a, b in spans:
+            for start in range(a, b - size + 1):
+                for c, d in spans:
+                    other = c + places[start] - places[c]
+                    if c != a and c <= other <= d - size and (data[start : start + size] == data[other : other + size]).all():
+                        wanted[start : start + size] = True
+        assert (_covered(len(data), maximal_repeats(data, bounds, places, size)) == wanted).all()
