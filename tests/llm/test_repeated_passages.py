@@ -61,3 +61,13 @@ def test_repeats_of_each_length_equal_a_search_of_all_pairs():
                     if c != a and c <= other <= d - size and (data[start : start + size] == data[other : other + size]).all():
                         wanted[start : start + size] = True
         assert (_covered(len(data), maximal_repeats(data, bounds, places, size)) == wanted).all()
+
+
+def test_each_text_is_hashed_once(spark, scratch, monkeypatch):
+    hashed, locate = spark.sparkContext.accumulator(0), repeated_passages.map_texts
+    monkeypatch.setattr(repeated_passages, "map_texts", lambda docs, compute, schema: locate(docs, lambda part: hashed.add(len(part.rows)) or compute(part), schema))
+    spark.sparkContext.setCheckpointDir(scratch)
+    texts = ["abcdefghij" * 30, "abcdefghij" * 30, None, ""]  # made up for this test
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents")
+    rows = repeated_passages.remove_repeats(spark.read.parquet(f"{scratch}/documents")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(0, 300), (1, 300), (2, 0), (3, 0)] and hashed.value == 4
