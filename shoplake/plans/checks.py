@@ -3,8 +3,8 @@
 ``DECLARED_CHECKS`` lists every column check by table: 249 of them, plus the
 two free-form checks (line amounts on the allocated lines, temporal coherence
 on the staged orders) for 251 in all. The suite runs them as one Spark job:
-one fused scan per table for the row-level checks, one aggregation per unique
-or accepted-values check and one anti-join per relationship.
+one fused scan per table for the row-level and accepted-values checks, one
+aggregation per unique check and one anti-join per relationship.
 """
 
 from __future__ import annotations
@@ -215,16 +215,22 @@ def _lit(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _row_checks_sql(table: str, pairs: list[tuple[str, str]]) -> str:
-    aggs = ", ".join(f"count_if({_VIOLATION_SQL[check].format(c=_i(col))}) AS c{i}" for i, (check, col) in enumerate(pairs))
-    stacked = ", ".join(f"{_lit(col)}, {_lit(check)}, c{i}" for i, (check, col) in enumerate(pairs))
+def _violations(pairs: list[tuple[str, str]]) -> list[tuple[str | None, str, str]]:
+    """Column, check and the aggregate that counts its violations, for row-level checks given as (check, column)."""
+    return [(col, check, f"count_if({_VIOLATION_SQL[check].format(c=_i(col))})") for check, col in pairs]
+
+
+def _fused_checks_sql(table: str, counts: list[tuple[str | None, str, str]]) -> str:
+    """One row per (column, check, aggregate), all from a single scan of the table."""
+    aggs = ", ".join(f"{aggregate} AS c{i}" for i, (_, _, aggregate) in enumerate(counts))
+    stacked = ", ".join(f"CAST({_lit(col)} AS STRING), {_lit(check)}, c{i}" for i, (col, check, _) in enumerate(counts))
     return (f"SELECT {_lit(table)} AS table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures "
-            f"FROM (SELECT stack({len(pairs)}, {stacked}) AS (column_name, check_name, failures) "
+            f"FROM (SELECT stack({len(counts)}, {stacked}) AS (column_name, check_name, failures) "
             f"FROM (SELECT {aggs} FROM {{{table}}}))")
 
 
-def _count_sql(table: str, column: str | None, check: str, rows_sql: str) -> str:
-    return (f"SELECT {_lit(table)} AS table_name, CAST({_lit(column)} AS STRING) AS column_name, "
+def _count_sql(table: str, column: str, check: str, rows_sql: str) -> str:
+    return (f"SELECT {_lit(table)} AS table_name, {_lit(column)} AS column_name, "
             f"{_lit(check)} AS check_name, CAST(count(*) AS BIGINT) AS failures FROM ({rows_sql})")
 
 
@@ -267,14 +273,12 @@ def failing_rows(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(found)
 
 
-_LINE_AMOUNTS_SQL = (
-    "SELECT order_items_id FROM {int_order_items_promos} WHERE shipping_cost_order < 0 OR shipping_cost_unit < 0 "
-    "OR shipping_cost_line < 0 OR promo_amount_order < 0 OR promo_amount_unit < 0 OR promo_amount_line < 0"
-)
-_TEMPORAL_SQL = (
-    "SELECT order_id FROM {stg_orders} WHERE (estimated_delivery_at IS NOT NULL AND estimated_delivery_at < "
-    "order_created_at) OR (delivered_at IS NOT NULL AND delivered_at < order_created_at)"
-)
+# Checks of several columns of a row: the table, the check and the rows that fail it.
+_ROW_RULES = {
+    "int_order_items_promos": ("line_amounts", "shipping_cost_order < 0 OR shipping_cost_unit < 0 OR shipping_cost_line < 0 "
+                               "OR promo_amount_order < 0 OR promo_amount_unit < 0 OR promo_amount_line < 0"),
+    "stg_orders": ("temporal_coherence", "estimated_delivery_at < order_created_at OR delivered_at < order_created_at"),
+}
 
 
 def _run_sql(spark, parts: list[str], tables: dict[str, DataFrame]) -> DataFrame:
@@ -294,7 +298,7 @@ def _row_pairs(table: str, names: tuple[str, ...]) -> list[tuple[str, str]]:
 
 def raw_row_check_report(raw: dict[str, DataFrame], check: str) -> DataFrame:
     """(table_name, column_name, failures) of one row-level check over the raw tables."""
-    parts = [_row_checks_sql(t, pairs) for t in RAW_TABLES if (pairs := _row_pairs(t, (check,)))]
+    parts = [_fused_checks_sql(t, _violations(pairs)) for t in RAW_TABLES if (pairs := _row_pairs(t, (check,)))]
     return _run_sql(_session(raw), parts, raw).select("table_name", "column_name", "failures")
 
 
@@ -357,23 +361,24 @@ def check_suite(tables: dict[str, DataFrame]) -> DataFrame:
     unique and accepted_values count offending distinct values; the others
     count offending rows. Unique on the product history counts open versions.
     The whole suite is one Spark SQL query: one fused scan per table for the
-    row-level checks, one aggregation per unique or accepted-values check and
+    row-level and accepted-values checks, one aggregation per unique check and
     one anti-join per relationship.
     """
     parts = []
     for table, declared in DECLARED_CHECKS.items():
-        pairs = _row_pairs(table, ("not_null", "no_empty_strings", "positive_values"))
-        if pairs:
-            parts.append(_row_checks_sql(table, pairs))
+        counts = _violations(_row_pairs(table, ("not_null", "no_empty_strings", "positive_values")))
+        for col, values in declared.get("accepted_values", []):
+            counts.append((col, "accepted_values", f"count(DISTINCT CASE WHEN {_i(col)} NOT IN ({', '.join(map(_lit, values))}) THEN {_i(col)} END)"))
+        if table in _ROW_RULES:
+            check, failing = _ROW_RULES[table]
+            counts.append((None, check, f"count_if({failing})"))
+        if counts:
+            parts.append(_fused_checks_sql(table, counts))
         for col in declared.get("unique", []):
             scope = "valid_to IS NULL" if table == "product_price_history" else ""
             parts.append(_count_sql(table, col, "unique", _unique_rows_sql(table, col, scope)))
-        for col, values in declared.get("accepted_values", []):
-            parts.append(_count_sql(table, col, "accepted_values", _accepted_rows_sql(table, col, values)))
     for t, c, p, f in _relationships():
         parts.append(_count_sql(t, c, "relationships", _orphan_rows_sql(t, c, p, f)))
-    parts.append(_count_sql("int_order_items_promos", None, "line_amounts", _LINE_AMOUNTS_SQL))
-    parts.append(_count_sql("stg_orders", None, "temporal_coherence", _TEMPORAL_SQL))
     report = _run_sql(_session(tables), parts, tables)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
